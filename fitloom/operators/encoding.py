@@ -124,7 +124,8 @@ class IndexerEncoding:
             # Fit the encoder from metadata alone: k levels each, no pass over the data.
             probe = df.limit(0).select(*[
                 F.lit(0.0).alias(safe_suffix(index_suffix(c)), metadata={"ml_attr": {
-                    "type": "nominal", "vals": levels, "name": safe_suffix(index_suffix(c))}})
+                    "type": "nominal", "vals": [str(i) for i in range(len(levels))],
+                    "name": safe_suffix(index_suffix(c))}})
                 for c, levels in self.levels.items()])
             ohe = OneHotEncoder(inputCols=[safe_suffix(index_suffix(c)) for c in self.categorical],
                                 outputCols=[vector_suffix(c) for c in self.categorical],
@@ -166,6 +167,19 @@ class IndexerEncoding:
         return PipelineModel(stages=list(self.stages)).transform(out)
 
 
+# Level name given to empty text before formula encoding: one-hot attribute
+# names are built from level names, and an empty name is rejected.
+EMPTY_LEVEL = "\u2205"
+
+
+def visible_levels(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Text columns with empty strings renamed to ``EMPTY_LEVEL`` (still one level)."""
+    types = dict(df.dtypes)
+    return df.withColumns({c: F.when(F.col(quote(c)) == "", F.lit(EMPTY_LEVEL))
+                           .otherwise(F.col(quote(c)))
+                           for c in columns if types.get(c) == "string"})
+
+
 def decoder(labels: list[str], out: str = "_decoded") -> IndexToString:
     """Stage that maps predicted indices back to the original label values."""
     return IndexToString(inputCol=PREDICTION, outputCol=out, labels=labels)

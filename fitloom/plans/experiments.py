@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions import metrics as M
 from fitloom.operators.encoding import (IndexerEncoding, feature_width, fit_formula,
-                                        formula_labels)
+                                        fit_label_indexer, visible_levels)
 from fitloom.operators.estimators import (ALGORITHM_CODES, FEATURES, LABEL, PREDICTION,
                                           build_estimator)
 from fitloom.operators.splits import number_copies, split_exact, split_fraction
@@ -248,13 +248,19 @@ def run_formula_experiment(spark: SparkSession, spec: FormulaSpec, usable: DataF
         drawn = (number_copies(usable, spec.key, OCC).withColumn("split", F.lit("train"))
                  .unionByName(number_copies(test, spec.key, OCC).withColumn("split", F.lit("test"))))
     drawn = stable_layout(
-        drawn.select(spec.key, OCC, F.col(spec.target).alias(TARGET), *terms, "split"),
+        visible_levels(drawn, terms).select(spec.key, OCC, F.col(spec.target).alias(TARGET),
+                                            *terms, "split"),
         [spec.key, OCC], parts_layout).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train = drawn.where(F.col("split") == "train")
-        formula = fit_formula(train.select(TARGET, *terms), TARGET, spec.classify)
+        labels: list[str] = []
+        if spec.classify:
+            # Index the target on train only; the formula then takes it as a number.
+            label_model = fit_label_indexer(train, TARGET, out=LABEL)
+            labels = list(label_model.labels)
+            train = label_model.transform(train).drop(TARGET).withColumnRenamed(LABEL, TARGET)
+        formula = fit_formula(train.select(TARGET, *terms), TARGET, classify=False)
         encoded_train = formula.transform(train)
-        labels = formula_labels(encoded_train) if spec.classify else []
         width = feature_width(encoded_train)
         fitted: dict[str, FittedModel] = {}
         parts = []

@@ -21,7 +21,8 @@ from fitloom.operators import columns as C
 from fitloom.operators import splits as S
 from fitloom.operators.encoding import (IndexerEncoding, fit_category_indexer,
                                         fit_formula, fit_label_indexer, index_suffix,
-                                        one_hot_block, value_index_table, vector_suffix)
+                                        one_hot_block, value_index_table, vector_suffix,
+                                        visible_levels)
 from fitloom.operators.estimators import (ALGORITHM_CODES, FEATURES, LABEL, PREDICTION,
                                           PROBABILITY, RAW, build_estimator)
 from fitloom.plans import experiments as X
@@ -198,7 +199,8 @@ def formula_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """'class ~ .' over the raw readings: indexed class and one vector of terms."""
     raw = read_table(spark, tables_dir, "wearable_readings").drop("recorded_at")
     terms = [c for c in raw.columns if c not in ("reading_id", "class")]
-    usable = raw.dropna(subset=["class", *terms]).withColumnRenamed("class", X.TARGET)
+    usable = visible_levels(raw.dropna(subset=["class", *terms]), terms) \
+        .withColumnRenamed("class", X.TARGET)
     model = fit_formula(usable.select(X.TARGET, *terms), X.TARGET, classify=True,
                         handle_invalid="error")
     return model.transform(usable).select(
