@@ -7,6 +7,9 @@ that any SQL engine with ``md5`` can recompute the same assignment.
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -93,6 +96,11 @@ def _kth_smallest(ranked: DataFrame, k: int, key: str, occ: str) -> tuple[int, o
         scope = scope.where(F.shiftright("_h", shift) == lo_prefix)
 
 
+def exact_share(n: int, fraction: float) -> int:
+    """floor(fraction * n) in exact arithmetic on the decimal value of ``fraction``."""
+    return math.floor(Fraction(str(fraction)) * n)
+
+
 def split_exact(df: DataFrame, key: str, fraction: float = 0.8, seed: int = 123,
                 out: str = "split", occ: str = "_occ") -> DataFrame:
     """Send exactly floor(fraction * n) of the n rows to 'train', uniformly.
@@ -107,7 +115,7 @@ def split_exact(df: DataFrame, key: str, fraction: float = 0.8, seed: int = 123,
     """
     ranked = df.withColumn("_h", exact_rank_hash(F.col(key), F.col(occ), seed))
     n = ranked.count()
-    k = int(fraction * n)
+    k = exact_share(n, fraction)
     if k <= 0:
         return ranked.withColumn(out, F.lit("test")).drop("_h")
     if k >= n:

@@ -605,3 +605,127 @@ def metrics_report(spark: SparkSession, tables_dir: str, run_id: str = "kernel-r
     report = kernel_runtime_experiment(spark, tables_dir)
     table = reports.append_run(report, folder, run_id)
     return table.where(F.col("run_id") == run_id)
+
+
+# --------------------------------------------------------------------------- SQL statements
+#
+# SQL that states what a job returns, over the tables registered as views
+# under their names. It is written for DuckDB (``md5``, ``regexp_full_match``,
+# list lambdas) and used to test the jobs above.
+
+_SETTINGS = ", ".join(KERNEL_SETTINGS)
+_RUN_MEAN = "(run1_ms + run2_ms + run3_ms + run4_ms) / 4"
+
+
+def _parse_sql(text: str) -> str:
+    t = f"regexp_replace({text}, '^\\s+|\\s+$', '', 'g')"
+    return (f"CASE WHEN regexp_full_match({t}, "
+            f"'[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN CAST({t} AS DOUBLE) "
+            f"WHEN {t} = 'NaN' THEN CAST('NaN' AS DOUBLE) "
+            f"WHEN {t} IN ('Infinity', '+Infinity') THEN CAST('Infinity' AS DOUBLE) "
+            f"WHEN {t} = '-Infinity' THEN CAST('-Infinity' AS DOUBLE) END")
+
+
+def _repair_sql(column: str) -> str:
+    return _parse_sql(f"replace({column}, ',', '.')")
+
+
+KERNEL_SETTINGS_SQL = f"SELECT config_id, {_SETTINGS} FROM kernel_runs"
+
+MASS_TEST_UNLABELLED_SQL = ("SELECT event_id, " + ", ".join(f"f{i}" for i in range(27))
+                            + ", mass FROM mass_test")
+
+READING_LABELS_SQL = "SELECT reading_id, class FROM wearable_readings"
+
+KERNEL_SETTINGS_WITH_AVERAGE_SQL = (f"SELECT config_id, {_SETTINGS}, {_RUN_MEAN} AS average "
+                                    "FROM kernel_runs")
+
+KERNEL_RUN_MEAN_SQL = f"SELECT config_id, {_RUN_MEAN} AS run_mean FROM kernel_runs"
+
+READING_DECIMAL_POINTS_SQL = ("SELECT reading_id, " + ", ".join(
+    f"replace({c}, ',', '.') AS {c}" for c in REPAIRED) + " FROM wearable_readings")
+
+READING_NUMBERS_SQL = ("SELECT reading_id, " + ", ".join(
+    f"{_repair_sql(c)} AS {c}" for c in REPAIRED) + " FROM wearable_readings")
+
+READING_USABLE_Z4_SQL = f"""
+SELECT reading_id, z4 FROM (SELECT reading_id, {_repair_sql('z4')} AS z4 FROM wearable_readings)
+WHERE z4 IS NOT NULL AND NOT isnan(z4)
+"""
+
+REPAIRED_READINGS_SQL = "SELECT * FROM (SELECT " + ", ".join(
+    f"{_repair_sql(f.name)} AS {f.name}" if f.name in REPAIRED else f.name
+    for f in SCHEMAS["wearable_readings"].fields) + \
+    " FROM wearable_readings) WHERE z4 IS NOT NULL AND NOT isnan(z4)"
+
+TERRAIN_INFORMATIVE_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", count(DISTINCT {c}) > 1 AS kept FROM terrain_cells"
+    for c in SCHEMAS["terrain_cells"].fieldNames() if c not in ("cell_id", "_c54"))
+
+CLASS_FREQUENCY_INDEX_SQL = """
+SELECT class, CAST(row_number() OVER (ORDER BY count(*) DESC, class) - 1 AS DOUBLE) AS label_index,
+       count(*) AS rows
+FROM wearable_readings WHERE class IS NOT NULL GROUP BY class
+"""
+
+CATEGORY_FREQUENCY_INDEX_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{c}' AS "column", {c} AS value,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, {c}) - 1 AS DOUBLE) AS category_index,
+       count(*) AS rows
+FROM wearable_readings WHERE {c} IS NOT NULL GROUP BY {c}""" for c in ("user", "gender"))
+
+GENDER_INDICATORS_SQL = """
+WITH levels AS (
+  SELECT gender, row_number() OVER (ORDER BY count(*) DESC, gender) - 1 AS idx,
+         count(*) OVER () AS k
+  FROM wearable_readings WHERE gender IS NOT NULL GROUP BY gender)
+SELECT r.reading_id, r.gender,
+       list_transform(range(l.k - 1), lambda i: CASE WHEN i = l.idx THEN 1.0::DOUBLE
+                                                     ELSE 0.0::DOUBLE END) AS gender_vec
+FROM wearable_readings r JOIN levels l ON r.gender = l.gender
+"""
+
+KERNEL_SETTING_VECTORS_SQL = ("SELECT config_id, [" + ", ".join(
+    f"CAST({c} AS DOUBLE)" for c in KERNEL_SETTINGS) + "] AS features FROM kernel_runs")
+
+_USABLE_READINGS = " AND ".join(
+    [f"{c} IS NOT NULL" for c in ("class", "user", "gender", "age", "weight",
+                                  "x1", "y1", "z1", "x2", "y2", "z2", "x3", "y3", "z3",
+                                  "x4", "y4")]
+    + [f"{_repair_sql(c)} IS NOT NULL AND NOT isnan({_repair_sql(c)})" for c in REPAIRED])
+
+READING_FEATURE_WIDTH_SQL = f"""
+SELECT CAST(16 + count(DISTINCT "user") - 1 + count(DISTINCT gender) - 1 AS INTEGER) AS width
+FROM wearable_readings WHERE {_USABLE_READINGS}
+"""
+
+READING_FRACTION_SPLIT_SQL = f"""
+SELECT reading_id,
+       CASE WHEN ('0x' || substr(md5('42:' || reading_id), 1, 8))::BIGINT < {int(0.7 * 2 ** 32)}
+            THEN 'train' ELSE 'test' END AS split
+FROM wearable_readings
+"""
+
+SONG_EXACT_SPLIT_SQL = """
+WITH numbered AS (
+  SELECT song_id, row_number() OVER (PARTITION BY song_id) - 1 AS occ FROM song_features),
+hashed AS (
+  SELECT song_id, occ,
+         ('0x' || substr(md5('123:' || song_id || ':' || occ), 1, 15))::BIGINT AS h
+  FROM numbered),
+ranked AS (
+  SELECT song_id, row_number() OVER (ORDER BY h, song_id, occ) AS rn, count(*) OVER () AS n
+  FROM hashed)
+SELECT song_id, CASE WHEN rn <= (n * 4) // 5 THEN 'train' ELSE 'test' END AS split FROM ranked
+"""
+
+MASS_SUPPLIED_SPLIT_SQL = """
+SELECT event_id, label, 'train' AS split FROM mass_train
+UNION ALL
+SELECT event_id, label, 'test' AS split FROM mass_test
+"""
+
+TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM {t}" for t in SCHEMAS)
+
+KERNEL_RUNS_SQL = "SELECT * FROM kernel_runs"
