@@ -105,14 +105,16 @@ class IndexerEncoding:
     ``numeric`` and ``categorical`` give the feature order; the label indexer is
     fitted only for classification. ``stages`` is the list of fitted stages
     that turn rows into ``_features``. Its gate stage marks rows that cannot be
-    encoded (missing number, null or unseen category) in ``_usable`` and feeds
-    zeros to the later stages for them, so a scoring pipeline can return null
-    for such rows instead of failing the job.
+    encoded (missing number, null or unseen category) in ``_usable`` and keeps
+    the later stages from failing on them, so a scoring pipeline returns null
+    for such rows instead of failing the job. Training input holds usable rows
+    only, so there the gate changes nothing.
     """
 
     def __init__(self, df: DataFrame, label: str | None, numeric: list[str],
                  categorical: list[str], classify: bool):
         self.numeric, self.categorical = list(numeric), list(categorical)
+        self.types = dict(df.dtypes)
         self.label_model = fit_label_indexer(df, label) if (classify and label) else None
         self.category_model = None
         stages: list[Transformer] = []
@@ -131,8 +133,8 @@ class IndexerEncoding:
                                 outputCols=[vector_suffix(c) for c in self.categorical],
                                 dropLast=True, handleInvalid="error").fit(probe)
             stages.append(ohe)
-        inputs = [safe_suffix(c) for c in self.numeric] + [vector_suffix(c) for c in self.categorical]
-        stages.append(VectorAssembler(inputCols=inputs, outputCol=FEATURES, handleInvalid="error"))
+        inputs = self.numeric + [vector_suffix(c) for c in self.categorical]
+        stages.append(VectorAssembler(inputCols=inputs, outputCol=FEATURES, handleInvalid="keep"))
         self.stages = stages
 
     @property
@@ -150,16 +152,24 @@ class IndexerEncoding:
         return len(self.numeric) + sum(len(v) - 1 for v in self.levels.values())
 
     def _gate(self) -> SQLTransformer:
-        ok = [f"({quote(c)} IS NOT NULL AND NOT isnan(CAST({quote(c)} AS DOUBLE)))"
+        """Flag rows the encoders can take, and zero the category index of others.
+
+        ``_usable`` is computed once per row; numeric columns are left as they
+        are (the assembler keeps a missing number as NaN, the final stage of a
+        scoring pipeline nulls the prediction), and an unseen or null category,
+        indexed past the known levels, becomes index 0 so one-hot encoding
+        never fails.
+        """
+        ok = [f"{quote(c)} IS NOT NULL" + (f" AND NOT isnan({quote(c)})"
+                                           if self.types.get(c) in ("double", "float") else "")
               for c in self.numeric]
-        ok += [f"({quote(index_suffix(c))} < {len(levels)})" for c, levels in self.levels.items()]
-        usable = " AND ".join(ok) if ok else "true"
-        safe = [f"CASE WHEN {usable} THEN CAST({quote(c)} AS DOUBLE) ELSE 0D END "
-                f"AS {quote(safe_suffix(c))}" for c in self.numeric]
-        safe += [f"CASE WHEN {usable} THEN {quote(index_suffix(c))} ELSE 0D END "
-                 f"AS {quote(safe_suffix(index_suffix(c)))}" for c in self.categorical]
-        return SQLTransformer(statement=f"SELECT *, {usable} AS _usable, "
-                                        f"{', '.join(safe)} FROM __THIS__")
+        ok += [f"{quote(index_suffix(c))} < {len(levels)}" for c, levels in self.levels.items()]
+        usable = " AND ".join(f"({x})" for x in ok) if ok else "true"
+        safe = [f"CASE WHEN {quote(index_suffix(c))} < {len(levels)} THEN "
+                f"{quote(index_suffix(c))} ELSE 0D END AS {quote(safe_suffix(index_suffix(c)))}"
+                for c, levels in self.levels.items()]
+        extra = "".join(f", {x}" for x in safe)
+        return SQLTransformer(statement=f"SELECT *, {usable} AS _usable{extra} FROM __THIS__")
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Encode ``df``; adds ``_label`` when a label indexer was fitted."""
