@@ -75,9 +75,11 @@ def auc_scores(df: DataFrame, label: str, score: str, positive: float = 1.0) ->
     """
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
-    y = F.col(label)
+    y, s = F.col(label), F.col(score).cast("double")
+    # -0.0 and 0.0 are one score: the evaluator groups raw doubles, which would split them.
+    s = F.when(s == 0.0, F.lit(0.0)).otherwise(s)
     prepared = df.select((y == positive).cast("double").alias("_y"),
-                         F.col(score).cast("double").alias("_s")).where(F.col("_s").isNotNull())
+                         s.alias("_s")).where(F.col("_s").isNotNull())
     counts = prepared.agg(_count_if(F.col("_y") == 1.0).alias("p"),
                           _count_if(F.col("_y") == 0.0).alias("n")).first()
     if not counts["p"] or not counts["n"]:
