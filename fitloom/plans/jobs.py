@@ -340,7 +340,15 @@ def least_squares(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gaussian_glm(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gaussian identity-link GLM coefficients for song year."""
+    """Gaussian identity-link GLM coefficients for song year.
+
+    The fit needs more usable rows than terms (intercept included); with fewer
+    the job fails instead of returning an arbitrary solution.
+    """
+    task = TASKS["song"]
+    rows = task.usable(read_table(spark, tables_dir, task.table)).count()
+    if rows <= len(task.numeric) + 1:
+        raise ValueError(f"{rows} usable rows cannot determine {len(task.numeric) + 1} terms")
     task, enc, data, fitted = _fit_all(spark, tables_dir, "song", "gaussian_glm")
     data.unpersist()
     return _coefficients(spark, fitted, list(task.numeric))
