@@ -34,6 +34,7 @@ def read_delimited_stream(spark: SparkSession, landing: str,
               .option("sep", sep).option("header", True).option("quote", '"')
               .option("escape", '"').option("nullValue", _NULL_MARK).option("emptyValue", "")
               .option("nanValue", "NaN").option("timestampFormat", TIMESTAMP_FORMAT)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
               .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from fitloom.plans import jobs as J
-from conftest import assert_matches_sql
+from comparing import assert_matches_sql
 
 CASES = [
     (J.select_by_position, J.KERNEL_SETTINGS_SQL),
