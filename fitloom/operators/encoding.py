@@ -115,12 +115,27 @@ class IndexerEncoding:
                  categorical: list[str], classify: bool):
         self.numeric, self.categorical = list(numeric), list(categorical)
         self.types = dict(df.dtypes)
-        self.label_model = fit_label_indexer(df, label) if (classify and label) else None
+        self.label_model = None
         self.category_model = None
+        self._levels: dict[str, list[str]] = {}
+        self._labels: list[str] = []
+        indexed = ([label] if (classify and label) else []) + self.categorical
         stages: list[Transformer] = []
-        if self.categorical:
-            self.category_model = fit_category_indexer(df, self.categorical, "keep")
-            stages.append(self.category_model)
+        if indexed:
+            # One counting pass for the label and every categorical column.
+            fitted = StringIndexer(inputCols=indexed, outputCols=[index_suffix(c) for c in indexed],
+                                   stringOrderType=ORDER, handleInvalid="keep").fit(df)
+            levels = [list(v) for v in fitted.labelsArray]
+            if classify and label:
+                self._labels = levels.pop(0)
+                self.label_model = StringIndexerModel.from_labels(
+                    self._labels, inputCol=label, outputCol=LABEL, handleInvalid="error")
+            self._levels = dict(zip(self.categorical, levels))
+            if self.categorical:
+                self.category_model = StringIndexerModel.from_arrays_of_labels(
+                    levels, inputCols=self.categorical,
+                    outputCols=[index_suffix(c) for c in self.categorical], handleInvalid="keep")
+                stages.append(self.category_model)
         stages.append(self._gate())
         if self.categorical:
             # Fit the encoder from metadata alone: k levels each, no pass over the data.
@@ -139,13 +154,13 @@ class IndexerEncoding:
 
     @property
     def labels(self) -> list[str]:
-        return list(self.label_model.labels) if self.label_model else []
+        """Label values in index order (classification only)."""
+        return list(self._labels)
 
     @property
     def levels(self) -> dict[str, list[str]]:
-        if not self.category_model:
-            return {}
-        return {c: list(v) for c, v in zip(self.categorical, self.category_model.labelsArray)}
+        """Levels of each categorical column in index order."""
+        return {c: list(v) for c, v in self._levels.items()}
 
     @property
     def width(self) -> int:

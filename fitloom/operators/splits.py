@@ -43,22 +43,23 @@ def split_fraction(df: DataFrame, key: str, fraction: float = 0.7, seed: int = 4
 def number_copies(df: DataFrame, key: str, out: str = "_occ") -> DataFrame:
     """Give the copies of each key the occurrence numbers 0 .. c-1.
 
-    Rows that share a key are exact copies, so the table collapses to one row
-    per key with its multiplicity (partial aggregation absorbs a hot key), and
-    the copies are generated again in chunks of ``COPY_CHUNK`` that are spread
-    over the cluster before they are expanded, so even a key holding a third of
-    all rows is generated by many tasks. The row multiset is unchanged.
+    Rows that share a key are exact copies, so grouping by the whole row gives
+    one row per key with its multiplicity; the aggregate keeps only a count,
+    so it stays a hash aggregate with map-side combining, which absorbs a key
+    holding a third of all rows. The copies are then generated again in
+    chunks of ``COPY_CHUNK`` that are spread over the cluster before they are
+    expanded, so no single task generates a hot key's copies. The row
+    multiset is unchanged.
     """
-    others = [c for c in df.columns if c != key]
-    once = df.groupBy(key).agg(F.count(F.lit(1)).alias("_copies"),
-                               *[F.any_value(F.col(f"`{c}`")).alias(c) for c in others])
+    cols = df.columns
+    once = df.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("_copies"))
     chunks = once.withColumn("_chunk", F.explode(F.sequence(
         F.lit(0).cast("long"), F.floor((F.col("_copies") - 1) / COPY_CHUNK).cast("long"))))
     spread = chunks.repartition(key, "_chunk")
     lo = F.col("_chunk") * COPY_CHUNK
     hi = F.least(F.col("_copies"), lo + COPY_CHUNK) - 1
     return (spread.withColumn(out, F.explode(F.sequence(lo, hi)))
-            .select(key, *others, out))
+            .select(*[F.col(f"`{c}`") for c in cols], out))
 
 
 def exact_rank_hash(key: Column, occurrence: Column, seed: int) -> Column:

@@ -74,6 +74,16 @@ class Task:
         """Cleaned rows without a null or NaN label or feature."""
         return drop_missing(self.clean(raw), [self.label, *self.features])
 
+    def usable_raw(self, raw: DataFrame) -> DataFrame:
+        """The raw rows (all columns, unrepaired) that ``usable`` keeps."""
+        checks = {c: repair_number(c) for c in self.repaired}
+        if self.runs:
+            checks[self.label] = row_mean(*self.runs)
+        probe = raw.withColumns({f"__check_{i}": e for i, e in enumerate(checks.values())})
+        names = {c: f"__check_{i}" for i, c in enumerate(checks)}
+        subset = [names.get(c, c) for c in (self.label, *self.numeric, *self.categorical)]
+        return drop_missing(probe, subset).select(*raw.columns)
+
 
 def numeric_name(column: str) -> str:
     """Name of the number parsed from a repaired text column."""

@@ -567,8 +567,7 @@ def predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_table(spark, tables_dir, task.table)
     enc, data, fitted = X.fit_indexed(spark, task, raw, ("random_forest",))
     pipeline = fitted["random_forest"].pipeline
-    usable_keys = task.usable(raw).select("reading_id")
-    scored = pipeline.transform(raw.join(usable_keys.distinct(), "reading_id", "left_semi"))
+    scored = pipeline.transform(task.usable_raw(raw))
     path = fresh_folder(spark, "tables", "wearable_predictions")
     scored.select("reading_id", "class", F.col("predicted").alias("predicted_class")) \
         .write.mode("errorifexists").parquet(path)
