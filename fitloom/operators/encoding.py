@@ -193,8 +193,10 @@ class IndexerEncoding:
 
 
 # Level name given to empty text before formula encoding: one-hot attribute
-# names are built from level names, and an empty name is rejected.
-EMPTY_LEVEL = "\u2205"
+# names are built from level names, and an empty name is rejected. U+0000
+# sorts before every other non-empty text, as the empty text does, so ties in
+# frequency keep their order.
+EMPTY_LEVEL = "\u0000"
 
 
 def visible_levels(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.cleaning import quote, repair_number, repair_number_sql, row_mean
 from fitloom.operators.columns import drop_missing
-from fitloom.sources.schemas import KERNEL_RUN_COLUMNS, KERNEL_SETTINGS, SCHEMAS
+from fitloom.sources.schemas import KERNEL_RUN_COLUMNS, KERNEL_SETTINGS
 
 
 @dataclass(frozen=True)

@@ -20,13 +20,12 @@ from fitloom.functions.cleaning import decimal_comma, parse_double, quote, row_m
 from fitloom.operators import columns as C
 from fitloom.operators import splits as S
 from fitloom.operators.encoding import (IndexerEncoding, fit_category_indexer,
-                                        fit_formula, fit_label_indexer, index_suffix,
-                                        one_hot_block, value_index_table, vector_suffix,
-                                        visible_levels)
+                                        fit_formula, fit_label_indexer, one_hot_block,
+                                        value_index_table, vector_suffix, visible_levels)
 from fitloom.operators.estimators import (ALGORITHM_CODES, FEATURES, LABEL, PREDICTION,
                                           PROBABILITY, RAW, build_estimator)
 from fitloom.plans import experiments as X
-from fitloom.plans.datasets import TASK_MODELS, TASKS, Task
+from fitloom.plans.datasets import TASKS
 from fitloom.sources import reports
 from fitloom.sources.csv import register_table as _register
 from fitloom.sources.models import load_pipeline
@@ -263,34 +262,34 @@ def _positive_index(labels: list[str], positive: str = "1.0") -> int:
     return labels.index(positive) if positive in labels else -1
 
 
-def _score_mass_test(spark: SparkSession, tables_dir: str, model_name: str) -> DataFrame:
+def _score_mass_test(spark: SparkSession, tables_dir: str, model_name: str,
+                     score_name: str) -> DataFrame:
+    """Fit ``model_name`` on all usable training events and score the test file.
+
+    ``score_name`` receives the model's score of label value 1.0: the
+    probability for logistic regression, the margin for the SVM.
+    """
     task, enc, data, fitted = _fit_all(spark, tables_dir, "mass", model_name)
-    test = read_table(spark, tables_dir, "mass_test")
-    pipeline = X.scoring_pipeline(task, enc, fitted)
-    scored = pipeline.transform(test)
-    j = _positive_index(enc.labels)
-    out = scored.select("event_id", "label",
-                        F.col("predicted").cast("double").alias("prediction"),
-                        vector_to_array(RAW if model_name == "linear_svm" else PROBABILITY)
-                        .getItem(j).alias("_pos"))
+    scored = X.scoring_pipeline(task, enc, fitted).transform(read_table(spark, tables_dir,
+                                                                         "mass_test"))
+    vector = PROBABILITY if score_name == "probability" else RAW
+    score = vector_to_array(vector).getItem(_positive_index(enc.labels)).alias(score_name)
+    prediction = F.col("predicted").cast("double").alias("prediction")
+    cols = ([prediction, score] if score_name == "probability" else [score, prediction])
     path = fresh_folder(spark, "tables", f"mass_{model_name}")
-    name = "margin" if model_name == "linear_svm" else "probability"
-    cols = ["event_id", "label", F.col("_pos").alias(name), "prediction"]
-    if model_name != "linear_svm":
-        cols = ["event_id", "label", "prediction", F.col("_pos").alias(name)]
-    out.select(*cols).write.mode("errorifexists").parquet(path)
+    scored.select("event_id", "label", *cols).write.mode("errorifexists").parquet(path)
     data.unpersist()
     return spark.read.parquet(path)
 
 
 def logistic_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Elastic-net logistic regression fitted on the supplied training events, scoring the test file."""
-    return _score_mass_test(spark, tables_dir, "logistic_regression")
+    return _score_mass_test(spark, tables_dir, "logistic_regression", "probability")
 
 
 def linear_svm(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Linear SVM fitted on the supplied training events, with margins on the test file."""
-    return _score_mass_test(spark, tables_dir, "linear_svm")
+    return _score_mass_test(spark, tables_dir, "linear_svm", "margin")
 
 
 def _predict_terrain(spark: SparkSession, tables_dir: str, model_name: str) -> DataFrame:
@@ -437,16 +436,15 @@ def song_year_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _indexed(spark, tables_dir, "song", save=True)
 
 
-def _formula_usable(spark: SparkSession, tables_dir: str, table: str, key: str,
-                    target: str, drop: tuple[str, ...] = ()) -> DataFrame:
+def _formula_usable(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     """The table without a row that is null or NaN anywhere (target and terms)."""
-    df = read_table(spark, tables_dir, table).drop(*drop)
+    df = read_table(spark, tables_dir, table)
     return C.drop_missing(df, df.columns)
 
 
 def collider_exact_split_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logistic regression against SVM on an exact 80/20 draw, by decoded test accuracy."""
-    usable = _formula_usable(spark, tables_dir, "collider_events", "event_id", "_c0")
+    usable = _formula_usable(spark, tables_dir, "collider_events")
     spec = X.FormulaSpec("collider", "event_id", "_c0", True,
                          ("logistic_regression", "linear_svm"), ("accuracy",))
     return X.run_formula_experiment(spark, spec, usable,

@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from fitloom.functions import metrics as M
 from fitloom.functions.cleaning import repair_number, row_mean
