@@ -40,7 +40,8 @@ def split_fraction(df: DataFrame, key: str, fraction: float = 0.7, seed: int = 4
     return df.withColumn(out, F.when(fraction_hash(F.col(key), seed) < cut, "train").otherwise("test"))
 
 
-def number_copies(df: DataFrame, key: str, out: str = "_occ") -> DataFrame:
+def number_copies(df: DataFrame, key: str, out: str = "_occ",
+                  partitions: int | None = None) -> DataFrame:
     """Give the copies of each key the occurrence numbers 0 .. c-1.
 
     Rows that share a key are exact copies, so grouping by the whole row gives
@@ -50,16 +51,23 @@ def number_copies(df: DataFrame, key: str, out: str = "_occ") -> DataFrame:
     chunks of ``COPY_CHUNK`` that are spread over the cluster before they are
     expanded, so no single task generates a hot key's copies. The row
     multiset is unchanged.
+
+    With ``partitions`` the result also has a fixed layout: hash partitioned
+    on (key, chunk) into that many partitions and sorted by (key, occurrence)
+    within each, the same for any input partitioning, and balanced even when
+    one key holds a third of the rows. Seeded model fits on it repeat exactly.
     """
     cols = df.columns
     once = df.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("_copies"))
     chunks = once.withColumn("_chunk", F.explode(F.sequence(
         F.lit(0).cast("long"), F.floor((F.col("_copies") - 1) / COPY_CHUNK).cast("long"))))
-    spread = chunks.repartition(key, "_chunk")
+    spread = (chunks.repartition(partitions, key, "_chunk") if partitions
+              else chunks.repartition(key, "_chunk"))
     lo = F.col("_chunk") * COPY_CHUNK
     hi = F.least(F.col("_copies"), lo + COPY_CHUNK) - 1
-    return (spread.withColumn(out, F.explode(F.sequence(lo, hi)))
-            .select(*[F.col(f"`{c}`") for c in cols], out))
+    out_df = (spread.withColumn(out, F.explode(F.sequence(lo, hi)))
+              .select(*[F.col(f"`{c}`") for c in cols], out))
+    return out_df.sortWithinPartitions(key, out) if partitions else out_df
 
 
 def exact_rank_hash(key: Column, occurrence: Column, seed: int) -> Column:

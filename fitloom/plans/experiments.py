@@ -47,9 +47,9 @@ def training_partitions(spark: SparkSession) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
-def stable_layout(df: DataFrame, keys: list[str], partitions: int) -> DataFrame:
-    """Hash-partition on ``keys`` and sort within partitions: same layout for any input."""
-    return df.repartition(partitions, *keys).sortWithinPartitions(*keys)
+def training_rows(df: DataFrame, key: str, spark: SparkSession) -> DataFrame:
+    """Rows numbered per key and laid out for training (see ``number_copies``)."""
+    return number_copies(df, key, OCC, partitions=training_partitions(spark))
 
 
 def metric_rows(agg: DataFrame, dataset: str, model: str, metrics: list[str]) -> DataFrame:
@@ -98,13 +98,18 @@ class ExperimentRun:
 # --------------------------------------------------------------------------- indexed
 
 
-def encode_indexed(task: Task, raw: DataFrame) -> tuple[IndexerEncoding, DataFrame]:
-    """Fit the indexer encoding on all usable rows and encode them (lazy)."""
+def encode_indexed(task: Task, raw: DataFrame,
+                   layout: SparkSession | None = None) -> tuple[IndexerEncoding, DataFrame]:
+    """Fit the indexer encoding on all usable rows and encode them (lazy).
+
+    With a session as ``layout``, the encoded rows come numbered per key and
+    laid out for training.
+    """
     usable = task.usable(raw)
     enc = IndexerEncoding(usable, task.label if task.classify else None,
                           [c for c in task.features if c not in task.categorical],
                           list(task.categorical), task.classify)
-    encoded = enc.transform(usable)
+    encoded = enc.transform(training_rows(usable, task.key, layout) if layout else usable)
     if not task.classify:
         encoded = encoded.withColumn(LABEL, F.col(task.label).cast("double"))
     return enc, encoded
@@ -158,9 +163,8 @@ def fit_indexed(spark: SparkSession, task: Task, raw: DataFrame, models: tuple[s
     Returns (encoding, persisted data with ``split``, fitted models). The caller
     unpersists the data once its results are materialized.
     """
-    enc, encoded = encode_indexed(task, raw)
-    data = split_fraction(encoded.select(task.key, LABEL, FEATURES), task.key, fraction, seed)
-    data = stable_layout(data, [task.key], training_partitions(spark))
+    enc, encoded = encode_indexed(task, raw, layout=spark)
+    data = split_fraction(encoded.select(task.key, OCC, LABEL, FEATURES), task.key, fraction, seed)
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     train = data.where(F.col("split") == "train")
     fitted: dict[str, FittedModel] = {}
@@ -239,18 +243,21 @@ def run_formula_experiment(spark: SparkSession, spec: FormulaSpec, usable: DataF
     held-out labels on (key, occurrence), never by position.
     """
     terms = [c for c in usable.columns if c not in (spec.key, spec.target)]
-    parts_layout = training_partitions(spark)
     if test is None:
-        numbered = number_copies(usable, spec.key, OCC).persist(StorageLevel.MEMORY_AND_DISK)
+        numbered = training_rows(usable, spec.key, spark).persist(StorageLevel.MEMORY_AND_DISK)
         drawn = split_exact(numbered, spec.key, fraction, seed, occ=OCC)
     else:
         numbered = None
-        drawn = (number_copies(usable, spec.key, OCC).withColumn("split", F.lit("train"))
-                 .unionByName(number_copies(test, spec.key, OCC).withColumn("split", F.lit("test"))))
-    drawn = stable_layout(
-        visible_levels(drawn, terms).select(spec.key, OCC, F.col(spec.target).alias(TARGET),
-                                            *terms, "split"),
-        [spec.key, OCC], parts_layout).persist(StorageLevel.MEMORY_AND_DISK)
+        drawn = (training_rows(usable, spec.key, spark).withColumn("split", F.lit("train"))
+                 .unionByName(training_rows(test, spec.key, spark)
+                              .withColumn("split", F.lit("test"))))
+    drawn = visible_levels(drawn, terms).select(
+        spec.key, OCC, F.col(spec.target).alias(TARGET), *terms, "split"
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    if numbered is not None:
+        drawn.count()  # materialize the drawn rows, then release the numbered ones
+        numbered.unpersist()
+        numbered = None
     try:
         train = drawn.where(F.col("split") == "train")
         labels: list[str] = []

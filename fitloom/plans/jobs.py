@@ -250,8 +250,8 @@ def _fit_all(spark: SparkSession, tables_dir: str, task_name: str, model: str,
     """Encode every usable row of a task and fit ``model`` on all of them."""
     task = TASKS[task_name]
     raw = read_table(spark, tables_dir, table or task.table)
-    enc, encoded = X.encode_indexed(task, raw)
-    data = X.stable_layout(encoded, [task.key], X.training_partitions(spark)).persist()
+    enc, encoded = X.encode_indexed(task, raw, layout=spark)
+    data = encoded.persist()
     est = build_estimator(model, "pipeline", num_features=enc.width,
                           num_classes=max(2, len(enc.labels)))
     fitted = est.fit(data)
