@@ -16,6 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.functions import metrics as M
 from fitloom.functions.cleaning import decimal_comma, parse_double, quote, row_mean
 from fitloom.operators import columns as C
 from fitloom.operators import splits as S
@@ -25,7 +26,7 @@ from fitloom.operators.encoding import (IndexerEncoding, fit_category_indexer,
 from fitloom.operators.estimators import (ALGORITHM_CODES, FEATURES, LABEL, PREDICTION,
                                           PROBABILITY, RAW, build_estimator)
 from fitloom.plans import experiments as X
-from fitloom.plans.datasets import TASKS
+from fitloom.plans.datasets import TASK_MODELS, TASKS
 from fitloom.sources import reports
 from fitloom.sources.csv import register_table as _register
 from fitloom.sources.models import load_pipeline
@@ -734,3 +735,30 @@ TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM {t}" for t in SCHEMAS)
 
 KERNEL_RUNS_SQL = "SELECT * FROM kernel_runs"
+
+
+def binary_score_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact score AUC of the binary experiments' models, per dataset, model and split.
+
+    The models and split are those of the collision and mass experiments; the
+    score is the model's continuous output for indexed class 1.0 (probability
+    for logistic regression, margin for the SVM), so this is the ranking
+    quality that the hard-prediction AUC hides.
+    """
+    rows = []
+    for dataset in ("collider", "mass"):
+        task = TASKS[dataset]
+        raw = read_table(spark, tables_dir, task.table)
+        enc, data, fitted = X.fit_indexed(spark, task, raw, TASK_MODELS[dataset])
+        try:
+            for name, fm in fitted.items():
+                vector = PROBABILITY if name == "logistic_regression" else RAW
+                pred = fm.model.transform(data).withColumn(
+                    "_score", vector_to_array(vector).getItem(1))
+                for split in ("train", "test"):
+                    auc = M.auc_scores(pred.where(F.col("split") == split), LABEL, "_score")
+                    rows.append((dataset, name, split, "auc", auc))
+        finally:
+            data.unpersist()
+    return spark.createDataFrame(rows, X.REPORT_SCHEMA)
+

@@ -136,3 +136,11 @@ def test_formula_regression_report_laws(spark, medium):
     rows = {(r.model, r.split, r.metric): r.value for r in out.collect()}
     assert rows[("regression_tree", "test", "squared_correlation")] > 0.2
     assert rows[("least_squares", "test", "rmse")] >= 0
+
+
+def test_score_auc_of_binary_models(spark, medium):
+    rows = {(r.dataset, r.model, r.split): r.value
+            for r in J.binary_score_auc(spark, medium).collect()}
+    assert len(rows) == 8
+    assert all(v is None or 0 <= v <= 1 for v in rows.values())
+    assert rows[("mass", "linear_svm", "test")] > 0.6
