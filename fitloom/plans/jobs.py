@@ -762,3 +762,35 @@ def binary_score_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
             data.unpersist()
     return spark.createDataFrame(rows, X.REPORT_SCHEMA)
 
+
+
+_NUMERIC_READINGS = ", ".join(
+    f"{_repair_sql(c)} AS {c}" if c in REPAIRED else f"CAST({c} AS DOUBLE) AS {c}"
+    for c in ("age", "how_tall_in_meters", "weight", "body_mass_index", "x1", "y1", "z1",
+              "x2", "y2", "z2", "x3", "y3", "z3", "x4", "y4", "z4"))
+
+
+def _indicators(index: str, count: str) -> str:
+    return (f"list_transform(range({count} - 1), lambda i: CASE WHEN i = {index} "
+            f"THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END)")
+
+
+ENCODED_READINGS_SPLIT_SQL = f"""
+WITH u AS (
+  SELECT reading_id, class, "user", gender, {_NUMERIC_READINGS}
+  FROM wearable_readings WHERE {_USABLE_READINGS}),
+lab AS (SELECT class, row_number() OVER (ORDER BY count(*) DESC, class) - 1 AS li
+        FROM u GROUP BY class),
+usr AS (SELECT "user", row_number() OVER (ORDER BY count(*) DESC, "user") - 1 AS ui,
+               count(*) OVER () AS uk FROM u GROUP BY "user"),
+gen AS (SELECT gender, row_number() OVER (ORDER BY count(*) DESC, gender) - 1 AS gi,
+               count(*) OVER () AS gk FROM u GROUP BY gender)
+SELECT u.reading_id, CAST(lab.li AS DOUBLE) AS label,
+       [age, how_tall_in_meters, weight, body_mass_index, x1, y1, z1, x2, y2, z2,
+        x3, y3, z3, x4, y4, z4] || {_indicators('ui', 'uk')} || {_indicators('gi', 'gk')}
+       AS features,
+       CASE WHEN ('0x' || substr(md5('42:' || u.reading_id), 1, 8))::BIGINT < {int(0.7 * 2 ** 32)}
+            THEN 'train' ELSE 'test' END AS split
+FROM u JOIN lab ON u.class = lab.class JOIN usr ON u."user" = usr."user"
+       JOIN gen ON u.gender = gen.gender
+"""

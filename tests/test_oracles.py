@@ -28,6 +28,7 @@ CASES = [
     (J.split_predefined, J.MASS_SUPPLIED_SPLIT_SQL),
     (J.row_count, J.TABLE_ROW_COUNTS_SQL),
     (J.register_table, J.KERNEL_RUNS_SQL),
+    (J.prepare, J.ENCODED_READINGS_SPLIT_SQL),
 ]
 
 
