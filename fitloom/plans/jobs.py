@@ -695,7 +695,7 @@ KERNEL_SETTING_VECTORS_SQL = ("SELECT config_id, [" + ", ".join(
     f"CAST({c} AS DOUBLE)" for c in KERNEL_SETTINGS) + "] AS features FROM kernel_runs")
 
 _USABLE_READINGS = " AND ".join(
-    [f"{c} IS NOT NULL" for c in ("class", "user", "gender", "age", "weight",
+    [f'"{c}" IS NOT NULL' for c in ("class", "user", "gender", "age", "weight",
                                   "x1", "y1", "z1", "x2", "y2", "z2", "x3", "y3", "z3",
                                   "x4", "y4")]
     + [f"{_repair_sql(c)} IS NOT NULL AND NOT isnan({_repair_sql(c)})" for c in REPAIRED])
@@ -794,3 +794,26 @@ SELECT u.reading_id, CAST(lab.li AS DOUBLE) AS label,
 FROM u JOIN lab ON u.class = lab.class JOIN usr ON u."user" = usr."user"
        JOIN gen ON u.gender = gen.gender
 """
+
+
+_FORMULA_TERMS = [f.name for f in SCHEMAS["wearable_readings"].fields
+                  if f.name not in ("reading_id", "class", "recorded_at")]
+_FORMULA_TEXT = [f.name for f in SCHEMAS["wearable_readings"].fields
+                 if f.name in _FORMULA_TERMS and f.dataType.simpleString() == "string"]
+
+
+def _formula_block(c: str) -> str:
+    return "[CAST(u.{0} AS DOUBLE)]".format(c) if c not in _FORMULA_TEXT else \
+        _indicators(f"l_{c}.i", f"l_{c}.k")
+
+
+FORMULA_ENCODED_READINGS_SQL = "WITH u AS (SELECT * FROM wearable_readings WHERE " + \
+    " AND ".join(f'"{c}" IS NOT NULL' for c in ["class", *_FORMULA_TERMS]) + "),\n" + \
+    "lab AS (SELECT class, row_number() OVER (ORDER BY count(*) DESC, class) - 1 AS li " \
+    "FROM u GROUP BY class),\n" + ",\n".join(
+        f'l_{c} AS (SELECT "{c}" AS v, row_number() OVER (ORDER BY count(*) DESC, "{c}") - 1 '
+        f'AS i, count(*) OVER () AS k FROM u GROUP BY "{c}")' for c in _FORMULA_TEXT) + \
+    "\nSELECT u.reading_id, CAST(lab.li AS DOUBLE) AS label, " + \
+    " || ".join(_formula_block(c) for c in _FORMULA_TERMS) + " AS features\n" + \
+    "FROM u JOIN lab ON u.class = lab.class " + " ".join(
+        f'JOIN l_{c} ON u."{c}" = l_{c}.v' for c in _FORMULA_TEXT)

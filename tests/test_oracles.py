@@ -29,6 +29,7 @@ CASES = [
     (J.row_count, J.TABLE_ROW_COUNTS_SQL),
     (J.register_table, J.KERNEL_RUNS_SQL),
     (J.prepare, J.ENCODED_READINGS_SPLIT_SQL),
+    (J.formula_features, J.FORMULA_ENCODED_READINGS_SQL),
 ]
 
 
