@@ -43,3 +43,16 @@ def test_job_matches_sql_on_odd_rows(spark, job, sql):
     from conftest import data_dir
     odd = data_dir("odd")
     assert_matches_sql(job(spark, odd), sql, odd)
+
+
+def test_column_stddev_matches_sql_within_rounding(spark, medium):
+    from comparing import duck
+    got = {r.column: r.stddev for r in J.column_stddev(spark, medium).collect()}
+    cols = [c for c in got]
+    sql = " UNION ALL ".join(f"SELECT '{c}', stddev_samp({c}) FROM terrain_cells" for c in cols)
+    want = dict(duck(medium).sql(sql).fetchall())
+    for c in cols:
+        if want[c] is None:
+            assert got[c] is None
+        else:
+            assert got[c] == pytest.approx(want[c], rel=1e-9, abs=1e-12)
