@@ -18,6 +18,7 @@ solvers do not rescan the source.
 
 from __future__ import annotations
 
+import math
 import time
 from dataclasses import dataclass, field
 
@@ -42,14 +43,28 @@ DECODED = "_decoded"
 OCC = "_occ"
 
 
-def training_partitions(spark: SparkSession) -> int:
-    """Partition count of the training layout: a session setting, never data-dependent."""
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+# Training rows per partition, at least: below this a solver step's per-task
+# work no longer pays for scheduling the task and the extra aggregation level
+# that many small partitions bring.
+ROWS_PER_TRAINING_PARTITION = 3_000
+
+
+def training_partitions(spark: SparkSession, rows: int | None = None) -> int:
+    """Partition count of the training layout.
+
+    One partition per ``ROWS_PER_TRAINING_PARTITION`` rows, capped by
+    ``spark.sql.shuffle.partitions``. It depends on the row count and the
+    session only, never on how the input happens to be partitioned.
+    """
+    cap = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    if rows is None:
+        return cap
+    return max(1, min(cap, math.ceil(rows / ROWS_PER_TRAINING_PARTITION)))
 
 
 def training_rows(df: DataFrame, key: str, spark: SparkSession) -> DataFrame:
     """Rows numbered per key and laid out for training (see ``number_copies``)."""
-    return number_copies(df, key, OCC, partitions=training_partitions(spark))
+    return number_copies(df, key, OCC, partitions=training_partitions(spark, df.count()))
 
 
 def metric_rows(agg: DataFrame, dataset: str, model: str, metrics: list[str]) -> DataFrame:
