@@ -76,7 +76,8 @@ def exact_rank_hash(key: Column, occurrence: Column, seed: int) -> Column:
     return _md5_prefix(text, RANK_BITS // 4)
 
 
-def _kth_smallest(ranked: DataFrame, k: int, key: str, occ: str) -> tuple[int, object, int]:
+def _kth_smallest(ranked: DataFrame, k: int, key: str, occ: str,
+                  total: int | None = None) -> tuple[int, object, int]:
     """The k-th smallest (hash, key, occurrence) tuple, k >= 1, without a global sort.
 
     Radix selection: each pass counts rows per ``RADIX_BITS``-wide bucket of
@@ -87,7 +88,7 @@ def _kth_smallest(ranked: DataFrame, k: int, key: str, occ: str) -> tuple[int, o
     shift, lo_prefix, remaining = RANK_BITS, None, k
     scope = ranked
     while True:
-        size = scope.count() if lo_prefix is not None else None
+        size = scope.count() if lo_prefix is not None else total
         if size is not None and size <= EXACT_TAIL or shift == 0:
             tail = (scope.orderBy("_h", key, occ).limit(remaining)
                     .orderBy(F.col("_h").desc(), F.col(key).desc(), F.col(occ).desc()).first())
@@ -129,7 +130,7 @@ def split_exact(df: DataFrame, key: str, fraction: float = 0.8, seed: int = 123,
         return ranked.withColumn(out, F.lit("test")).drop("_h")
     if k >= n:
         return ranked.withColumn(out, F.lit("train")).drop("_h")
-    h, kv, ov = _kth_smallest(ranked, k, key, occ)
+    h, kv, ov = _kth_smallest(ranked, k, key, occ, total=n)
     h_col, k_col, o_col = F.col("_h"), F.col(key), F.col(occ)
     inside = (h_col < h) | ((h_col == h) & ((k_col < F.lit(kv)) | ((k_col == F.lit(kv)) & (o_col <= ov))))
     return ranked.withColumn(out, F.when(inside, "train").otherwise("test")).drop("_h")
