@@ -817,3 +817,30 @@ FORMULA_ENCODED_READINGS_SQL = "WITH u AS (SELECT * FROM wearable_readings WHERE
     " || ".join(_formula_block(c) for c in _FORMULA_TERMS) + " AS features\n" + \
     "FROM u JOIN lab ON u.class = lab.class " + " ".join(
         f'JOIN l_{c} ON u."{c}" = l_{c}.v' for c in _FORMULA_TEXT)
+
+
+def wearable_class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and share of each activity class in each side of the 70/30 readings split.
+
+    Read beside the experiment's accuracy: a classifier is only useful above
+    the largest class share of the split it is scored on.
+    """
+    task = TASKS["wearable"]
+    usable = task.usable(read_table(spark, tables_dir, task.table)).select(task.key, task.label)
+    counts = (S.split_fraction(usable, task.key, 0.7, 42)
+              .groupBy("split", F.col(task.label).alias("class"))
+              .agg(F.count(F.lit(1)).alias("rows")))
+    totals = counts.groupBy("split").agg(F.sum("rows").alias("_total"))
+    return (counts.join(totals, "split")
+            .select("split", "class", "rows", (F.col("rows") / F.col("_total")).alias("share")))
+
+
+WEARABLE_CLASS_BALANCE_SQL = f"""
+WITH u AS (
+  SELECT reading_id, class,
+         CASE WHEN ('0x' || substr(md5('42:' || reading_id), 1, 8))::BIGINT < {int(0.7 * 2 ** 32)}
+              THEN 'train' ELSE 'test' END AS split
+  FROM wearable_readings WHERE {_USABLE_READINGS}),
+c AS (SELECT split, class, count(*) AS rows FROM u GROUP BY split, class)
+SELECT split, class, rows, rows / sum(rows) OVER (PARTITION BY split) AS share FROM c
+"""

@@ -30,6 +30,7 @@ CASES = [
     (J.register_table, J.KERNEL_RUNS_SQL),
     (J.prepare, J.ENCODED_READINGS_SPLIT_SQL),
     (J.formula_features, J.FORMULA_ENCODED_READINGS_SQL),
+    (J.wearable_class_balance, J.WEARABLE_CLASS_BALANCE_SQL),
 ]
 
 
