@@ -102,3 +102,16 @@ def test_attach_labels_pairs_by_key(spark):
     lab = spark.createDataFrame([(1, 0.0), (2, 0.0), (4, 1.0)], "k long, label double")
     got = sorted(tuple(r) for r in S.attach_labels(pred, lab, "k").collect())
     assert got == [(1, 0.0, 0.0), (2, 1.0, 0.0)]
+
+
+def test_training_layout_ignores_input_partitioning(spark):
+    rows = [(k % 37, float(k)) for k in range(600)] + [(5, 5.0)] * 40
+    df = spark.createDataFrame([(k, float(k % 3)) for k, _ in rows], "k long, v double")
+
+    def layout(frame):
+        laid = S.number_copies(frame, "k", partitions=4)
+        return [tuple(r) for r in laid.withColumn("pid", F.spark_partition_id()).collect()]
+
+    a = layout(df)
+    assert a == layout(df.repartition(9)) == layout(df.coalesce(1))
+    assert len(a) == len(rows)
