@@ -7,24 +7,36 @@ that place in ``spark.checkpoint.dir``; this module only reads the setting.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session has none: a machine-local fallback would break on a
-    cluster, so the caller must configure one.
+    A session in local mode that names none gets a new temporary folder, as all its
+    tasks run on this machine. On a cluster that would lose data, so there a
+    missing setting is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder "
-                           "that every executor can reach")
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder "
+                               "that every executor can reach")
+        root = tempfile.mkdtemp(prefix="run-")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The table, computed once and kept in the shared folder, without its lineage."""
+    shared_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def fresh_folder(spark: SparkSession, *parts: str) -> str:
     """A new, unused folder path below the shared root (not created here)."""
     return "/".join([shared_root(spark), "fitloom", *parts, uuid.uuid4().hex])
