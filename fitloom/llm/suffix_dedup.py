@@ -3,10 +3,10 @@
 The strings of a bucket are cut into shards. Each shard's suffixes are sorted on
 their own, which gives its Burrows-Wheeler transform: for every suffix, in sorted
 order, the symbol before it. The transforms are then merged without comparing
-suffixes of different shards. A merged order is described by the shard that each
-place belongs to. One pass deals all places out by the symbol before them, which
-turns an order by the first h symbols into one by the first h + 1. The pass in which
-two neighbours come apart tells how many symbols they have in common.
+suffixes of different shards. One pass deals all places out by the symbol before
+them, which turns an order by the first h symbols into one by the first h + 1.
+Neighbours that agree in h symbols form an interval. An interval of one place stays
+alone in every later pass and is left out, so passes soon look at repeated text only.
 
 To need fewer passes, a symbol is a group of ``step`` bytes. A string then holds
 ``step`` interleaved chains, one for each offset, and every byte starts a suffix.
@@ -64,36 +64,34 @@ def sort_suffixes(symbol: np.ndarray, following: np.ndarray) -> np.ndarray:
 
 
 def merge_transforms(before: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Merge shards by their first ``depth`` symbols.
+    """Merge shards by their first ``depth`` symbols, and find the intervals that agree in all of them.
 
     ``before`` holds each shard's transform: the symbol before every suffix, 0 at the
-    start of a chain. Returns the shard that each merged place belongs to, and the
-    number of symbols, up to ``depth``, that each place has in common with the one before.
+    start of a chain. Places are numbered shard after shard. Returns the places in
+    intervals of two and more, in merged order, and the number of each one's interval.
     """
-    sizes = [len(b) for b in before]
-    shard = np.repeat(np.arange(len(before), dtype=np.int32), sizes)
-    ends = np.repeat(np.arange(len(before), dtype=np.int32), [int((b == 0).sum()) for b in before])
-    block = np.zeros(len(shard), np.int64)
-    common = np.full(len(shard), -1, np.int64)
-    symbol = np.concatenate(before)
-    for level in range(depth):
-        place = np.empty(len(shard), np.int64)
-        by_shard = np.argsort(shard.astype(np.uint16), kind="stable")
-        place[by_shard] = np.arange(len(shard))  # shards lie one after another in ``symbol``
-        own = symbol[place]
-        order = np.argsort((own & 0xFFFF).astype(np.uint16), kind="stable")
-        order = order[np.argsort((own[order] >> 16).astype(np.uint16), kind="stable")]
-        shard, own, block = shard[order], own[order], block[order]
-        shard[:len(ends)] = ends
-        apart = np.ones(len(shard), dtype=bool)
-        apart[1:] = (own[1:] != own[:-1]) | (block[1:] != block[:-1])
-        apart[:len(ends) + 1] = True
-        common[apart & (common < 0)] = level
-        block = np.cumsum(apart)
-        if apart.all():
-            break
-    common[common < 0] = depth
-    return shard, common
+    symbols = np.concatenate(before)
+    first = np.cumsum([0, *map(len, before)])
+    step = np.empty(len(symbols), np.int64)  # the place of the suffix that is longer by the symbol before
+    for low, high in zip(first[:-1], first[1:], strict=True):
+        step[low + _by_symbol(symbols[low:high])] = np.arange(low, high)
+    place, interval = np.arange(len(symbols)), np.zeros(len(symbols), np.int64)
+    for _ in range(depth):
+        symbol = symbols[place]
+        inner = np.flatnonzero(symbol)
+        order = inner[_by_symbol(symbol[inner])]
+        symbol, interval, place = symbol[order], interval[order], step[place[order]]
+        apart = np.ones(len(order) + 1, dtype=bool)
+        apart[1:-1] = (symbol[1:] != symbol[:-1]) | (interval[1:] != interval[:-1])
+        shared = ~(apart[:-1] & apart[1:])
+        place, interval = place[shared], np.cumsum(apart[:-1])[shared]
+    return place, interval
+
+
+def _by_symbol(symbols: np.ndarray) -> np.ndarray:
+    """Order by symbol (below 2 ** 32), equal ones as they stand: two passes over 16 bits each."""
+    order = np.argsort((symbols & 0xFFFF).astype(np.uint16), kind="stable")
+    return order[np.argsort((symbols >> 16).astype(np.uint16)[order], kind="stable")]
 
 
 def repeated_suffixes(data: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
@@ -110,12 +108,9 @@ def repeated_suffixes(data: np.ndarray, offsets: np.ndarray, width: int) -> np.n
     edges = np.unique(edges)
     sorted_shards = [low + sort_suffixes(symbol[low:high].copy(), following[low:high] - low)
                      for low, high in zip(edges[:-1], edges[1:], strict=True)]
-    shard, common = merge_transforms([preceding[s] for s in sorted_shards], width // step)
-    suffix = np.empty(len(symbol), np.int64)
-    suffix[np.argsort(shard, kind="stable")] = np.concatenate(sorted_shards)
-    deep = common >= width // step
+    place, _ = merge_transforms([preceding[s] for s in sorted_shards], width // step)
     repeated = np.zeros(len(symbol), dtype=bool)
-    repeated[suffix] = deep | np.append(deep[1:], False)
+    repeated[np.concatenate(sorted_shards)[place]] = True
     return repeated[spread(begin[:-1], begin[1:] - 1)]
 
 
