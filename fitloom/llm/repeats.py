@@ -111,12 +111,11 @@ def covered_ranges(documents: DataFrame, unit: Unit, compare: Callable[[pa.Table
     """
     runs = written(documents.select("doc_id", "text").mapInArrow(
         _runs_of(unit), "doc_id long, start int, windows int, anchor long, digest long"))
-    kind = F.struct("digest", "windows")
-    anchors = (runs.groupBy("anchor").agg(
+    anchors = written(runs.groupBy("anchor").agg(
         F.count("*").alias("_runs"), F.min("doc_id").alias("lowest"), F.max("doc_id").alias("_highest"),
-        (F.min(kind) == F.max(kind)).alias("alike"))
+        (F.min("digest") == F.max("digest")).alias("alike"))
         .where("lowest < _highest" if lower_only else "_runs > 1").select("anchor", "lowest", "alike"))
-    live = written(runs.join(anchors, "anchor"))
+    live = written(runs.join(anchors, "anchor"))  # both sides come from tables, so that Spark can split common anchors
     stretch = F.struct((F.col("start") + F.col("from")).alias("start"),
                        (F.col("start") + F.col("to") + F.lit(unit.width - 1)).alias("stop"))
     repeated = F.col("doc_id") > F.col("lowest") if lower_only else F.lit(True)
