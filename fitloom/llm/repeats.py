@@ -8,6 +8,8 @@ share one, so a whole run of windows travels as one packed string.
 Only runs whose anchor occurs again are looked at. If all runs with an anchor are
 equal, their windows are repeated as they stand. Otherwise one of each distinct run
 is sent to its anchor's bucket, where its windows are compared with the others'.
+Where very many runs share an anchor, as around a line that half of the corpus has,
+no bucket could hold them; their windows go separate ways, each by its own digest.
 """
 
 from __future__ import annotations
@@ -23,6 +25,9 @@ from fitloom.llm.grouping import map_groups, written
 from fitloom.llm.texts import Stretches, binary_column, find_words, row_bytes, slices, spread
 
 
+CROWD = 10_000
+
+
 @dataclass(frozen=True)
 class Unit:
     """What a text is made of: words or bytes."""
@@ -100,6 +105,24 @@ def _packed(unit: Unit):
     return run
 
 
+def _windows_of(unit: Unit):
+    """Every window of the packed runs on its own, by digest."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (p for b in batches for p in slices(b, "packed")):
+            symbols, rows, *_ = unit.symbols(part.column("packed"))
+            windows = part.column("windows").to_numpy()
+            start = spread(rows[:-1], rows[:-1] + windows)
+            row = np.repeat(np.arange(len(part)), windows)
+            digest = Stretches(symbols)(start, start + unit.width).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [*(part.column(c).take(pa.array(row)) for c in ("anchor", "digest", "windows", "copies", "lowest")),
+                 pa.array(start - rows[row], pa.int32()), pa.array(digest)],
+                ["anchor", "digest", "windows", "copies", "lowest", "from", "window"])
+
+    return run
+
+
 def covered_ranges(documents: DataFrame, unit: Unit, compare: Callable[[pa.Table], tuple[np.ndarray, ...]],
                    lower_only: bool) -> DataFrame:
     """Symbols of each text that repeated windows cover: doc_id and an array of ranges ``spans``.
@@ -113,8 +136,8 @@ def covered_ranges(documents: DataFrame, unit: Unit, compare: Callable[[pa.Table
         _runs_of(unit), "doc_id long, start int, windows int, anchor long, digest long"))
     anchors = written(runs.groupBy("anchor").agg(
         F.count("*").alias("_runs"), F.min("doc_id").alias("lowest"), F.max("doc_id").alias("_highest"),
-        (F.min("digest") == F.max("digest")).alias("alike"))
-        .where("lowest < _highest" if lower_only else "_runs > 1").select("anchor", "lowest", "alike"))
+        (F.min("digest") == F.max("digest")).alias("alike"), (F.count("*") > CROWD).alias("crowded"))
+        .where("lowest < _highest" if lower_only else "_runs > 1").select("anchor", "lowest", "alike", "crowded"))
     live = written(runs.join(anchors, "anchor"))  # both sides come from tables, so that Spark can split common anchors
     stretch = F.struct((F.col("start") + F.col("from")).alias("start"),
                        (F.col("start") + F.col("to") + F.lit(unit.width - 1)).alias("stop"))
@@ -123,13 +146,15 @@ def covered_ranges(documents: DataFrame, unit: Unit, compare: Callable[[pa.Table
              .select("doc_id", stretch.alias("span")))
 
     mixed = live.where("not alike").drop("lowest")
-    distinct = mixed.groupBy("anchor", "digest", "windows").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc_id", "start")).alias("home"))
-    wanted = (distinct.select(F.col("home.doc_id").alias("doc_id"), F.struct(
-        F.col("home.start").alias("start"), "windows", "anchor", "digest", "copies", F.col("home.doc_id").alias("lowest")).alias("run"))
-        .groupBy("doc_id").agg(F.collect_list("run").alias("runs")))
-    packed = documents.join(wanted, "doc_id").mapInArrow(
-        _packed(unit), "anchor long, digest long, windows int, copies long, lowest long, packed binary")
+
+    def packed(runs: DataFrame) -> DataFrame:
+        distinct = runs.groupBy("anchor", "digest", "windows").agg(
+            F.count("*").alias("copies"), F.min(F.struct("doc_id", "start")).alias("home"))
+        wanted = (distinct.select(F.col("home.doc_id").alias("doc_id"), F.struct(
+            F.col("home.start").alias("start"), "windows", "anchor", "digest", "copies", F.col("home.doc_id").alias("lowest")).alias("run"))
+            .groupBy("doc_id").agg(F.collect_list("run").alias("runs")))
+        return documents.join(wanted, "doc_id").mapInArrow(
+            _packed(unit), "anchor long, digest long, windows int, copies long, lowest long, packed binary")
 
     def bucket(table: pa.Table, cuts: np.ndarray) -> Iterator[pa.RecordBatch]:
         row, first, end, lowest = compare(table)
@@ -139,7 +164,15 @@ def covered_ranges(documents: DataFrame, unit: Unit, compare: Callable[[pa.Table
              pa.array(first, pa.int32()), pa.array(end, pa.int32()), pa.array(lowest, pa.int64())],
             ["anchor", "digest", "windows", "from", "to", "lowest"])
 
-    found = map_groups(packed, ["anchor"], bucket, "anchor long, digest long, windows int, from int, to int, lowest long", rows=4_000)
+    found = map_groups(packed(mixed.where("not crowded")), ["anchor"], bucket,
+                       "anchor long, digest long, windows int, from int, to int, lowest long", rows=4_000)
+    if anchors.where("crowded and not alike").head(1):
+        alone = packed(mixed.where("crowded")).mapInArrow(
+            _windows_of(unit), "anchor long, digest long, windows int, copies long, lowest long, from int, window long")
+        again = (alone.groupBy("anchor", "window").agg(F.sum("copies").alias("copies"), F.min("lowest").alias("lowest"))
+                 .where("copies > 1").drop("copies"))
+        found = found.union(alone.drop("copies", "lowest").join(again, ["anchor", "window"]).select(
+            "anchor", "digest", "windows", "from", (F.col("from") + 1).alias("to"), "lowest"))
     compared = mixed.join(found, ["anchor", "digest", "windows"]).where(repeated).select("doc_id", stretch.alias("span"))
     return plain.union(compared).groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
 
