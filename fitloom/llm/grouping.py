@@ -97,14 +97,16 @@ def components(edges: DataFrame) -> DataFrame:
     neighbours under the smallest of them, first the larger ones and then the
     smaller ones, until nothing changes. Rounds grow with the logarithm of the
     longest path. All links stay in tables; only a sum of hashes reaches the driver.
+    The smallest neighbours are kept as a table of their own, so that Spark can split
+    the join where a node has very many links.
     """
     edges = checkpointed(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None
     while True:
         both = edges.union(edges.select("b", "a"))
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("root"))
+        least = checkpointed(both.groupBy("a").agg(F.least("a", F.min("b")).alias("root")))
         edges = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
-        least = edges.groupBy("a").agg(F.min("b").alias("root"))
+        least = checkpointed(edges.groupBy("a").agg(F.min("b").alias("root")))
         joined = edges.join(least, "a")
         edges = checkpointed(joined.select("b", "root").union(joined.select("a", "root")).toDF("a", "b")
                              .where("a <> b").distinct())

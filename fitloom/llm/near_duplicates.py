@@ -154,11 +154,11 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, ngram: int =
     texts = signed.groupBy("digest").agg(F.min("doc_id").alias("text_id"), F.count("*").alias("copies"))
     first = written(texts.join(signed.select(F.col("doc_id").alias("text_id"), "keys", "sketch"), "text_id"))
     keys = first.select(F.col("text_id").alias("doc_id"), F.explode("keys").alias("key"))
-    meeting = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    meeting = written(keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1"))
     met = (keys.join(meeting, "key").join(first.select(F.col("text_id").alias("doc_id"), "sketch"), "doc_id"))
     candidates = components(map_groups(in_blocks(met, F.col("members"), "doc_id", BLOCK), ["key", "low", "high"],
                                        _alike(similarity - 0.15), "a long, b long"))
-    sizes = candidates.groupBy("root").agg(F.count("*").alias("members"))
+    sizes = written(candidates.groupBy("root").agg(F.count("*").alias("members")))
     members = (candidates.join(sizes, "root").join(first.select(F.col("text_id").alias("node"), "copies"), "node")
                .select(F.col("node").alias("doc_id"), F.col("root").alias("part"), "members", "copies"))
     sets = (documents.select("doc_id", "text").join(members, "doc_id")
