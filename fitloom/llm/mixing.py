@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from fitloom.sources.storage import checkpointed
@@ -36,45 +38,40 @@ def repeated_weights(weights: list[float]) -> Column:
     return F.element_at(F.array(*map(F.lit, weights)), (rank % len(weights) + 1).cast("int"))
 
 
-def round_copies(shares: DataFrame, group: list[str], seed: int, fan: int = 64) -> DataFrame:
+def round_copies(shares: DataFrame, group: str, seed: int, fan: int = 64) -> DataFrame:
     """Round each row's mass to 0 or to its whole size so that every group keeps its total mass.
 
-    ``shares`` has ``key``, ``size`` and ``mass`` (0 to size) besides the group's
-    columns. Rows are paired. A pair moves mass from one row to the other, in a
-    random direction with odds that keep each row's expected mass, until one of the
-    two is empty or full; the other one goes on to the next pair. About ``fan``
-    rows meet in one array; each array leaves one undecided row, and these meet
-    again, in a tree whose depth is the logarithm of the rows. The one row left for
-    each group takes the nearer end, so a group misses its total by at most half of
-    one row's size. Returns the group, the key and ``extra`` (0 or 1). The result
-    depends only on rows and seed.
+    ``shares`` has ``key``, ``size``, ``mass`` (0 to size) and ``rows``, the number of rows
+    of the group, besides the group's column. Rows are paired. A pair moves mass from
+    one row to the other, in a random direction with odds that keep each row's
+    expected mass, until one of the two is empty or full; the other one goes on to
+    the next pair. About ``fan`` rows meet in one array; each array leaves one
+    undecided row, and these meet again, in a tree whose depth is the logarithm of
+    the rows. The one row left for each group takes the nearer end, so a group misses
+    its total by at most half of one row's size. Returns the group, key, size and
+    ``extra`` (0 or 1). The result depends only on rows and seed.
     """
-    waiting = checkpointed(shares.select(*group, "key", F.col("size").cast("double").alias("size"), "mass",
+    waiting = checkpointed(shares.select(group, "rows", "key", F.col("size").cast("double").alias("size"), "mass",
                                          F.xxhash64(F.lit(seed), "key").alias("luck")))
+    left = waiting.agg(F.max("rows")).first()[0] or 0
     state = ("struct<open:struct<key:bigint,size:double,mass:double,luck:bigint>,"
-             "done:array<struct<key:bigint,extra:int>>>")
-    decided, level = None, 0
+             "done:array<struct<key:bigint,size:double,extra:int>>>")
+    decided, level = [], 0
     while True:
-        counts = waiting.groupBy(*group).agg(F.count("*").alias("_rows"))
-        same = F.lit(True)
-        for c in group:
-            same = same & F.col(f"w.{c}").eqNullSafe(F.col(f"c.{c}"))
-        met = (waiting.alias("w").join(F.broadcast(counts.alias("c")), same)  # one row for each source
-               .withColumn("_cell", F.pmod(F.xxhash64(F.lit(level), "luck"), F.ceil(F.col("_rows") / fan)))
-               .groupBy(*[F.col(f"w.{c}").alias(c) for c in group], "_cell")
+        cells = F.ceil(F.col("rows") / fan)
+        met = (waiting.groupBy(group, cells.alias("rows"), F.pmod(F.xxhash64(F.lit(level), "luck"), cells).alias("cell"))
                .agg(F.array_sort(F.collect_list(F.struct("size", "luck", "key", "mass"))).alias("_all")))
-        met = checkpointed(met.withColumn("_end", F.expr(f"""
+        met = checkpointed(met.select(group, "rows", F.expr(f"""
             aggregate(slice(_all, 2, size(_all)),
                 cast(named_struct('open', named_struct('key', _all[0].key, 'size', _all[0].size, 'mass', _all[0].mass,
                                                        'luck', _all[0].luck), 'done', array()) as {state}),
-                (s, x) -> {_pair(state, level, seed)})""")).select(*group, "_end"))
-        step = met.select(*group, F.explode("_end.done").alias("d")).select(*group, "d.key", "d.extra")
-        decided = step if decided is None else decided.union(step)
-        waiting = met.select(*group, "_end.open.*")
-        if not waiting.groupBy(*group).count().where("count > 1").head(1):
-            last = waiting.select(*group, "key", (F.col("mass") * 2 > F.col("size")).cast("int").alias("extra"))
-            return checkpointed(decided.union(last))
-        level += 1
+                (s, x) -> {_pair(state, level, seed)})""").alias("_end")))
+        decided.append(met.select(group, F.explode("_end.done").alias("d")).select(group, "d.*"))
+        waiting = met.select(group, "rows", "_end.open.*")
+        if left <= fan:
+            decided.append(waiting.select(group, "key", "size", (F.col("mass") * 2 > F.col("size")).cast("int").alias("extra")))
+            return checkpointed(reduce(DataFrame.union, decided))
+        left, level = -(-left // fan), level + 1
 
 
 def _pair(state: str, level: int, seed: int) -> str:
@@ -83,15 +80,15 @@ def _pair(state: str, level: int, seed: int) -> str:
     chance = f"(pmod(xxhash64({seed}, {level}, s.open.luck, x.luck), 1048576) + 0.5D) / 1048576"
     opened = lambda r, mass: f"named_struct('key', {r}.key, 'size', {r}.size, 'mass', {mass}, 'luck', {r}.luck)"
     result = lambda open_, key, extra: (
-        f"cast(named_struct('open', {open_}, 'done', concat(s.done, array(named_struct('key', {key}, 'extra', {extra})))) as {state})")
+        f"cast(named_struct('open', {open_}, 'done', concat(s.done, array(named_struct('key', {key}.key, 'size', {key}.size, 'extra', {extra})))) as {state})")
     return f"""case
         when {chance} * ({gain} + {loss}) < {loss} then
             case when s.open.size - s.open.mass <= x.mass
-                 then {result(opened('x', 'x.mass - (s.open.size - s.open.mass)'), 's.open.key', 1)}
-                 else {result(opened('s.open', 's.open.mass + x.mass'), 'x.key', 0)} end
+                 then {result(opened('x', 'x.mass - (s.open.size - s.open.mass)'), 's.open', 1)}
+                 else {result(opened('s.open', 's.open.mass + x.mass'), 'x', 0)} end
         when s.open.mass <= x.size - x.mass
-             then {result(opened('x', 'x.mass + s.open.mass'), 's.open.key', 0)}
-             else {result(opened('s.open', 's.open.mass - (x.size - x.mass)'), 'x.key', 1)} end"""
+             then {result(opened('x', 'x.mass + s.open.mass'), 's.open', 0)}
+             else {result(opened('s.open', 's.open.mass - (x.size - x.mass)'), 'x', 1)} end"""
 
 
 def mix_sources(documents: DataFrame, weights: list[float], limit: float = 3.0, seed: int = 17) -> DataFrame:
@@ -112,28 +109,28 @@ def mix_sources(documents: DataFrame, weights: list[float], limit: float = 3.0,
     """
     narrow = checkpointed(documents.select(
         "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
-    sources = narrow.groupBy("source").agg(F.sum("size").alias("source_size"), F.avg("size").alias("_mean"))
-    targets = source_targets(sources, repeated_weights(weights), limit)
+    sources = narrow.groupBy("source").agg(F.sum("size").alias("source_size"), F.avg("size").alias("mean"))
+    targets = checkpointed(source_targets(sources, repeated_weights(weights), limit))
     share = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    each = (_with_source(narrow, targets).withColumn("_whole", F.floor(share)).withColumn("_part", share - F.floor(share))
-            .withColumn("_class", F.when(F.col("size") >= F.col("_mean"), 0).when(F.col("size") >= F.col("_mean") / 4, 1).otherwise(2)))
-    missed = targets.select("source", F.lit(0.0).alias("_missed"))
-    decided = None
-    for size_class in range(3):
-        own = _with_source(each.where(F.col("_class") == size_class), missed)
-        room = own.groupBy("source").agg(F.sum("size").alias("_sum"))
-        moved = F.col("_missed") / F.greatest(F.col("_sum"), F.lit(1))
-        own = _with_source(own, room).select("source", F.col("doc_id").alias("key"), "size", (
-            F.col("size") * F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("_part") + moved))).alias("mass"))
-        extra = round_copies(own, ["source"], seed + size_class)
-        decided = extra if decided is None else decided.union(extra)
-        due = each.where(F.col("_class") <= size_class).groupBy("source").agg(F.sum(F.col("size") * F.col("_part")).alias("_due"))
-        taken = (each.join(decided.select(F.col("key").alias("doc_id"), "extra"), "doc_id")
-                 .groupBy("source").agg(F.sum(F.col("size") * F.col("extra")).alias("_taken")))
-        missed = checkpointed(_with_source(due, taken).select("source", (F.col("_due") - F.col("_taken")).alias("_missed")))
-    extra = decided.groupBy(F.col("key").alias("doc_id")).agg(F.max("extra").alias("extra"))
-    return (each.join(extra, "doc_id")
-            .select("doc_id", "size", "source_size", "target", (F.col("_whole") + F.col("extra")).cast("int").alias("copies")))
+    each = checkpointed(_with_source(narrow, targets).select(
+        F.col("doc_id").alias("key"), "source", "size", "source_size", "target", F.floor(share).alias("whole"),
+        (share - F.floor(share)).alias("part"), (F.col("size") >= F.col("mean")).alias("long")))
+    long, short = each.where("long"), each.where("not long")
+    mass = F.col("size") * F.col("part")
+    counts = long.groupBy("source").agg(F.count("*").alias("rows"))
+    first = round_copies(_with_source(long.withColumn("mass", mass), counts), "source", seed)
+
+    missed = long.groupBy("source").agg(F.sum(mass).alias("due")).join(
+        first.groupBy(F.col("source").alias("_source")).agg(F.sum(F.col("size") * F.col("extra")).alias("taken")),
+        F.col("source").eqNullSafe(F.col("_source"))).select("source", (F.col("due") - F.col("taken")).alias("missed"))
+    room = _with_source(short.groupBy("source").agg(F.count("*").alias("rows"), F.sum("size").alias("room")), missed)
+    moved = F.coalesce(F.col("missed") / F.nullif("room", F.lit(0)), F.lit(0.0))
+    spread = F.col("size") * F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("part") + moved))
+    second = round_copies(_with_source(short, room).withColumn("mass", spread), "source", seed + 1)
+
+    extra = first.union(second).groupBy("key").agg(F.max("extra").alias("extra"))
+    return each.join(extra, "key").select(F.col("key").alias("doc_id"), "size", "source_size", "target",
+                                          (F.col("whole") + F.col("extra")).cast("int").alias("copies"))
 
 
 def _with_source(rows: DataFrame, by_source: DataFrame) -> DataFrame:
