@@ -184,12 +184,12 @@ def fit_quality(documents: DataFrame, labels: DataFrame, sample: int = 4_000) ->
                 ["doc_id", "label", "lines"])
 
     found = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-             .mapInArrow(run, "doc_id long, label int, lines array<double>").toPandas().sort_values("doc_id", kind="stable"))
-    if found.empty:
+             .mapInArrow(run, "doc_id long, label int, lines array<double>").toArrow().sort_by("doc_id").combine_chunks())
+    if not len(found):
         raise ValueError("no labelled document to learn from")
-    lines = [np.asarray(f).reshape(-1, N_FEATURES + 1) for f in found["lines"]]
-    rows = np.concatenate([[0], np.cumsum([len(x) for x in lines])])
-    lines = np.concatenate(lines)
+    held = found.column("lines").combine_chunks()
+    lines = held.flatten().to_numpy().reshape(-1, N_FEATURES + 1)
+    rows = np.concatenate([[0], np.cumsum(held.value_lengths().to_numpy())]) // (N_FEATURES + 1)
     return fit_chain(lines[:, :-1], lines[:, -1], rows, found["label"].to_numpy())
 
 
