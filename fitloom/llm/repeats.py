@@ -139,11 +139,10 @@ def covered_ranges(documents: DataFrame, unit: Unit, compare: Callable[[pa.Table
         (F.min("digest") == F.max("digest")).alias("alike"), (F.count("*") > CROWD).alias("crowded"))
         .where("lowest < _highest" if lower_only else "_runs > 1").select("anchor", "lowest", "alike", "crowded"))
     live = written(runs.join(anchors, "anchor"))  # both sides come from tables, so that Spark can split common anchors
-    stretch = F.struct((F.col("start") + F.col("from")).alias("start"),
-                       (F.col("start") + F.col("to") + F.lit(unit.width - 1)).alias("stop"))
+    reach = F.lit(unit.width - 1)
     repeated = F.col("doc_id") > F.col("lowest") if lower_only else F.lit(True)
-    plain = (live.where("alike").where(repeated).withColumn("from", F.lit(0)).withColumn("to", F.col("windows"))
-             .select("doc_id", stretch.alias("span")))
+    plain = live.where("alike").where(repeated).select("doc_id", F.array(F.struct(
+        "start", (F.col("start") + F.col("windows") + reach).alias("stop"))).alias("spans"))
 
     mixed = live.where("not alike").drop("lowest")
 
@@ -158,23 +157,31 @@ def covered_ranges(documents: DataFrame, unit: Unit, compare: Callable[[pa.Table
 
     def bucket(table: pa.Table, cuts: np.ndarray) -> Iterator[pa.RecordBatch]:
         row, first, end, lowest = compare(table)
-        row = pa.array(row)
+        begin = np.flatnonzero(np.diff(row, prepend=-1))
+        stretches = pa.StructArray.from_arrays([pa.array(first, pa.int32()), pa.array(end, pa.int32()), pa.array(lowest, pa.int64())],
+                                               ["from", "to", "lowest"])
+        own = pa.array(row[begin])
         yield pa.RecordBatch.from_arrays(
-            [*(table.column(c).combine_chunks().take(row) for c in ("anchor", "digest", "windows")),
-             pa.array(first, pa.int32()), pa.array(end, pa.int32()), pa.array(lowest, pa.int64())],
-            ["anchor", "digest", "windows", "from", "to", "lowest"])
+            [*(table.column(c).combine_chunks().take(own) for c in ("anchor", "digest", "windows")),
+             pa.ListArray.from_arrays(pa.array(np.append(begin, len(row)), pa.int32()), stretches)],
+            ["anchor", "digest", "windows", "stretches"])
 
-    found = map_groups(packed(mixed.where("not crowded")), ["anchor"], bucket,
-                       "anchor long, digest long, windows int, from int, to int, lowest long", rows=4_000)
+    found = map_groups(packed(mixed.where("not crowded")), ["anchor"], bucket, "anchor long, digest long, windows int, "
+                       "stretches array<struct<from:int,to:int,lowest:long>>", rows=4_000)
     if anchors.where("crowded and not alike").head(1):
         alone = packed(mixed.where("crowded")).mapInArrow(
             _windows_of(unit), "anchor long, digest long, windows int, copies long, lowest long, from int, window long")
         again = (alone.groupBy("anchor", "window").agg(F.sum("copies").alias("copies"), F.min("lowest").alias("lowest"))
                  .where("copies > 1").drop("copies"))
-        found = found.union(alone.drop("copies", "lowest").join(again, ["anchor", "window"]).select(
-            "anchor", "digest", "windows", "from", (F.col("from") + 1).alias("to"), "lowest"))
-    compared = mixed.join(found, ["anchor", "digest", "windows"]).where(repeated).select("doc_id", stretch.alias("span"))
-    return plain.union(compared).groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
+        found = found.union(
+            alone.drop("copies", "lowest").join(again, ["anchor", "window"]).groupBy("anchor", "digest", "windows")
+            .agg(F.collect_list(F.struct("from", (F.col("from") + 1).alias("to"), "lowest")).alias("stretches")))
+    own = F.filter("stretches", lambda s: (F.col("doc_id") > s.lowest) if lower_only else F.lit(True))
+    compared = (mixed.join(found, ["anchor", "digest", "windows"])
+                .select("doc_id", F.transform(own, lambda s: F.struct(
+                    (F.col("start") + s["from"]).alias("start"), (F.col("start") + s["to"] + reach).alias("stop"))).alias("spans"))
+                .where(F.size("spans") > 0))
+    return plain.union(compared).groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
 
 def stretches_of(flags: np.ndarray, rows: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
