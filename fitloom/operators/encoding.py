@@ -14,14 +14,15 @@ indexer holds them, as in any Spark ML pipeline.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import (IndexToString, OneHotEncoder, RFormula, SQLTransformer,
+from pyspark.ml.feature import (OneHotEncoder, RFormula, SQLTransformer,
                                 StringIndexer, StringIndexerModel, VectorAssembler)
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitloom.functions.cleaning import quote
-from fitloom.operators.estimators import FEATURES, LABEL, PREDICTION
+from fitloom.operators.estimators import FEATURES, LABEL
+from fitloom.sources.storage import checkpointed
 
 ORDER = "frequencyDesc"
 
@@ -47,19 +48,25 @@ def fit_category_indexer(df: DataFrame, columns: list[str],
                          stringOrderType=ORDER, handleInvalid=handle_invalid).fit(df)
 
 
-def value_index_table(df: DataFrame, column: str, labels: list[str], index_name: str) -> DataFrame:
+def frequency_index(df: DataFrame, column: str, index_name: str) -> DataFrame:
     """(value, index, rows) for every distinct non-null value of ``column``.
 
-    Counting is a distributed ``groupBy``; the index comes from the fitted
-    level list through a ``StringIndexerModel``, so it equals what the
-    encoders use.
+    The index is 0.0 for the most frequent value and rises with falling frequency,
+    ties by the value as a string, as the fitted encoders number their levels. No
+    level reaches the driver: counted values are sorted across the cluster, and each
+    partition adds the number of values that lie before it.
     """
     counts = (df.where(F.col(quote(column)).isNotNull())
               .groupBy(F.col(quote(column)).cast("string").alias("value"))
               .agg(F.count(F.lit(1)).alias("rows")))
-    lookup = StringIndexerModel.from_labels(labels, inputCol="value", outputCol=index_name,
-                                            handleInvalid="skip")
-    return lookup.transform(counts).select("value", index_name, "rows")
+    order = [F.desc("rows"), F.asc("value")]
+    ranged = checkpointed(counts.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+               .select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")))
+    place = F.row_number().over(Window.partitionBy("_part").orderBy(*order)) - 1
+    return (ranged.withColumn("_place", place).join(F.broadcast(offsets), "_part")  # a row per partition
+            .select("value", (F.col("_before") + F.col("_place")).cast("double").alias(index_name), "rows"))
 
 
 def one_hot_block(df: DataFrame, column: str) -> DataFrame:
@@ -81,11 +88,6 @@ def one_hot_block(df: DataFrame, column: str) -> DataFrame:
             .drop(index_suffix(column)))
 
 
-def assemble(df: DataFrame, columns: list[str], out: str = FEATURES) -> DataFrame:
-    """Concatenate numeric columns, in order, into one vector; null or NaN fails."""
-    return VectorAssembler(inputCols=columns, outputCol=out, handleInvalid="error").transform(df)
-
-
 def feature_width(df: DataFrame, column: str = FEATURES) -> int:
     """Length of an assembled vector column, read from its ML attribute metadata."""
     meta = df.schema[column].metadata.get("ml_attr", {})
@@ -207,11 +209,6 @@ def visible_levels(df: DataFrame, columns: list[str]) -> DataFrame:
                            for c in columns if types.get(c) == "string"})
 
 
-def decoder(labels: list[str], out: str = "_decoded") -> IndexToString:
-    """Stage that maps predicted indices back to the original label values."""
-    return IndexToString(inputCol=PREDICTION, outputCol=out, labels=labels)
-
-
 def fit_formula(df: DataFrame, target: str, classify: bool, handle_invalid: str = "keep"):
     """Fit ``target ~ .`` over every column of ``df``.
 
@@ -228,7 +225,3 @@ def fit_formula(df: DataFrame, target: str, classify: bool, handle_invalid: str
     return formula.fit(df)
 
 
-def formula_labels(encoded: DataFrame) -> list[str]:
-    """Label values of a fitted formula, in index order, from the label metadata."""
-    meta = encoded.schema[LABEL].metadata.get("ml_attr", {})
-    return list(meta.get("vals", []))

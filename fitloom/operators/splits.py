@@ -17,7 +17,7 @@ UNIT_BITS = 32                 # fraction split: first 8 hex digits of the hash
 RANK_BITS = 60                 # exact split: first 15 hex digits, a non-negative BIGINT
 RADIX_BITS = 16                # bucket width of one histogram pass of the exact split
 EXACT_TAIL = 100_000           # rows left in the chosen bucket before a bounded top-k
-COPY_CHUNK = 100_000           # copies of one key generated by one row of the expansion
+COPY_CHUNK = 3_000             # copies of one key that stay together; a training partition holds no more rows
 
 
 def _md5_prefix(text: Column, hex_digits: int) -> Column:
@@ -76,8 +76,7 @@ def exact_rank_hash(key: Column, occurrence: Column, seed: int) -> Column:
     return _md5_prefix(text, RANK_BITS // 4)
 
 
-def _kth_smallest(ranked: DataFrame, k: int, key: str, occ: str,
-                  total: int | None = None) -> tuple[int, object, int]:
+def _kth_smallest(ranked: DataFrame, k: int, key: str, occ: str) -> tuple[int, object, int]:
     """The k-th smallest (hash, key, occurrence) tuple, k >= 1, without a global sort.
 
     Radix selection: each pass counts rows per ``RADIX_BITS``-wide bucket of
@@ -85,25 +84,20 @@ def _kth_smallest(ranked: DataFrame, k: int, key: str, occ: str,
     back), and narrows to the bucket holding the k-th row. Once the chosen
     bucket holds at most ``EXACT_TAIL`` rows, a bounded top-k finishes it.
     """
-    shift, lo_prefix, remaining = RANK_BITS, None, k
-    scope = ranked
+    shift, remaining, scope = RANK_BITS, k, ranked
     while True:
-        size = scope.count() if lo_prefix is not None else total
-        if size is not None and size <= EXACT_TAIL or shift == 0:
-            tail = (scope.orderBy("_h", key, occ).limit(remaining)
-                    .orderBy(F.col("_h").desc(), F.col(key).desc(), F.col(occ).desc()).first())
-            return tail["_h"], tail[key], tail[occ]
         shift = max(0, shift - RADIX_BITS)
         hist = (scope.groupBy(F.shiftright("_h", shift).alias("b")).count()
                 .orderBy("b").collect())
-        seen = 0
         for row in hist:
-            if seen + row["count"] >= remaining:
-                lo_prefix = row["b"]
-                remaining -= seen
+            if row["count"] >= remaining:
                 break
-            seen += row["count"]
-        scope = scope.where(F.shiftright("_h", shift) == lo_prefix)
+            remaining -= row["count"]
+        scope = scope.where(F.shiftright("_h", shift) == row["b"])
+        if row["count"] <= EXACT_TAIL or shift == 0:
+            tail = (scope.orderBy("_h", key, occ).limit(remaining)
+                    .orderBy(F.col("_h").desc(), F.col(key).desc(), F.col(occ).desc()).first())
+            return tail["_h"], tail[key], tail[occ]
 
 
 def exact_share(n: int, fraction: float) -> int:
@@ -130,7 +124,7 @@ def split_exact(df: DataFrame, key: str, fraction: float = 0.8, seed: int = 123,
         return ranked.withColumn(out, F.lit("test")).drop("_h")
     if k >= n:
         return ranked.withColumn(out, F.lit("train")).drop("_h")
-    h, kv, ov = _kth_smallest(ranked, k, key, occ, total=n)
+    h, kv, ov = _kth_smallest(ranked, k, key, occ)
     h_col, k_col, o_col = F.col("_h"), F.col(key), F.col(occ)
     inside = (h_col < h) | ((h_col == h) & ((k_col < F.lit(kv)) | ((k_col == F.lit(kv)) & (o_col <= ov))))
     return ranked.withColumn(out, F.when(inside, "train").otherwise("test")).drop("_h")

@@ -9,7 +9,6 @@ from dataclasses import dataclass, field
 
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fitloom.functions.cleaning import quote, repair_number, repair_number_sql, row_mean
 from fitloom.operators.columns import drop_missing
@@ -75,13 +74,11 @@ class Task:
         return drop_missing(self.clean(raw), [self.label, *self.features])
 
     def usable_raw(self, raw: DataFrame) -> DataFrame:
-        """The raw rows (all columns, unrepaired) that ``usable`` keeps."""
+        """The raw rows (all columns, unrepaired) with usable features, labelled or not."""
         checks = {c: repair_number(c) for c in self.repaired}
-        if self.runs:
-            checks[self.label] = row_mean(*self.runs)
         probe = raw.withColumns({f"__check_{i}": e for i, e in enumerate(checks.values())})
         names = {c: f"__check_{i}" for i, c in enumerate(checks)}
-        subset = [names.get(c, c) for c in (self.label, *self.numeric, *self.categorical)]
+        subset = [names.get(c, c) for c in (*self.numeric, *self.categorical)]
         return drop_missing(probe, subset).select(*raw.columns)
 
 
@@ -118,8 +115,3 @@ TASK_MODELS: dict[str, tuple[str, ...]] = {
     "kernel": ("regression_tree", "elastic_net"),
     "song": ("elastic_net", "regression_tree"),
 }
-
-
-def target_column(df: DataFrame, task: Task) -> DataFrame:
-    """The cleaned table with the label as a double target (regression)."""
-    return task.clean(df).withColumn(task.label, F.col(task.label).cast("double"))

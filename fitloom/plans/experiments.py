@@ -25,7 +25,6 @@ from dataclasses import dataclass, field
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import IndexToString, SQLTransformer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,28 +42,26 @@ DECODED = "_decoded"
 OCC = "_occ"
 
 
-# Training rows per partition, at least: below this a solver step's per-task
-# work no longer pays for scheduling the task and the extra aggregation level
-# that many small partitions bring.
 ROWS_PER_TRAINING_PARTITION = 3_000
+PARALLEL_PARTITIONS = 32
+BYTES_PER_TRAINING_PARTITION = 64 << 20
 
 
-def training_partitions(spark: SparkSession, rows: int | None = None) -> int:
-    """Partition count of the training layout.
+def training_partitions(rows: int, width: int) -> int:
+    """Partition count of the training layout, from the data alone.
 
-    One partition per ``ROWS_PER_TRAINING_PARTITION`` rows, capped by
-    ``spark.sql.shuffle.partitions``. It depends on the row count and the
-    session only, never on how the input happens to be partitioned.
+    Small tables get a partition per ``ROWS_PER_TRAINING_PARTITION`` rows, up to
+    ``PARALLEL_PARTITIONS``: below that a solver step's work doesn't pay for
+    scheduling it. Beyond, partitions grow up to ``BYTES_PER_TRAINING_PARTITION`` and
+    then in number. No session setting counts, so seeded models repeat anywhere.
     """
-    cap = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-    if rows is None:
-        return cap
-    return max(1, min(cap, math.ceil(rows / ROWS_PER_TRAINING_PARTITION)))
+    by_rows = min(PARALLEL_PARTITIONS, math.ceil(rows / ROWS_PER_TRAINING_PARTITION))
+    return max(1, by_rows, math.ceil(rows * width * 8 / BYTES_PER_TRAINING_PARTITION))
 
 
-def training_rows(df: DataFrame, key: str, spark: SparkSession) -> DataFrame:
+def training_rows(df: DataFrame, key: str) -> DataFrame:
     """Rows numbered per key and laid out for training (see ``number_copies``)."""
-    return number_copies(df, key, OCC, partitions=training_partitions(spark, df.count()))
+    return number_copies(df, key, OCC, partitions=training_partitions(df.count(), len(df.columns)))
 
 
 def metric_rows(agg: DataFrame, dataset: str, model: str, metrics: list[str]) -> DataFrame:
@@ -86,8 +83,13 @@ def union_all(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def write_report(report: DataFrame, path: str) -> DataFrame:
-    """Write the report as Parquet (the path must not exist) and read it back."""
+def write_report(report: DataFrame, path: str | None) -> DataFrame:
+    """Write the report as Parquet (the path must not exist) and read it back.
+
+    Without a path its few rows are kept in memory.
+    """
+    if path is None:
+        return report.sparkSession.createDataFrame(report.collect(), REPORT_SCHEMA)
     report.coalesce(1).write.mode("errorifexists").parquet(path)
     return report.sparkSession.read.parquet(path)
 
@@ -113,21 +115,21 @@ class ExperimentRun:
 # --------------------------------------------------------------------------- indexed
 
 
-def encode_indexed(task: Task, raw: DataFrame,
-                   layout: SparkSession | None = None) -> tuple[IndexerEncoding, DataFrame]:
-    """Fit the indexer encoding on all usable rows and encode them (lazy).
+def encode_indexed(task: Task, raw: DataFrame) -> tuple[IndexerEncoding, DataFrame, DataFrame]:
+    """Fit the indexer encoding on all usable rows and encode them for training.
 
-    With a session as ``layout``, the encoded rows come numbered per key and
+    The usable rows are persisted, so that the table is read once; they are returned
+    last, for the caller to release. The encoded rows (lazy) are numbered per key and
     laid out for training.
     """
-    usable = task.usable(raw)
+    usable = task.usable(raw).persist(StorageLevel.MEMORY_AND_DISK)
     enc = IndexerEncoding(usable, task.label if task.classify else None,
                           [c for c in task.features if c not in task.categorical],
                           list(task.categorical), task.classify)
-    encoded = enc.transform(training_rows(usable, task.key, layout) if layout else usable)
+    encoded = enc.transform(training_rows(usable, task.key))
     if not task.classify:
         encoded = encoded.withColumn(LABEL, F.col(task.label).cast("double"))
-    return enc, encoded
+    return enc, encoded, usable
 
 
 def scoring_pipeline(task: Task, enc: IndexerEncoding, model: Transformer) -> PipelineModel:
@@ -172,20 +174,23 @@ def _indexed_metrics(task: Task, model_name: str, pred: DataFrame) -> DataFrame:
 
 
 def fit_indexed(spark: SparkSession, task: Task, raw: DataFrame, models: tuple[str, ...],
-                fraction: float = 0.7, seed: int = 42):
+                fraction: float = 0.7, seed: int = 42, settings: dict[str, dict] | None = None):
     """Encode, split by key hash, lay out, persist and fit each model on train.
 
-    Returns (encoding, persisted data with ``split``, fitted models). The caller
+    ``settings`` overrides the preset of single models, e.g. ``{"random_forest":
+    {"numTrees": 50}}``. Returns (encoding, persisted data with ``split``, fitted models). The caller
     unpersists the data once its results are materialized.
     """
-    enc, encoded = encode_indexed(task, raw, layout=spark)
+    enc, encoded, usable = encode_indexed(task, raw)
     data = split_fraction(encoded.select(task.key, OCC, LABEL, FEATURES), task.key, fraction, seed)
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    data.count()  # materialize the laid out rows, then release the usable ones
+    usable.unpersist()
     train = data.where(F.col("split") == "train")
     fitted: dict[str, FittedModel] = {}
     for name in models:
         est = build_estimator(name, "pipeline", num_features=enc.width,
-                              num_classes=max(2, len(enc.labels)))
+                              num_classes=max(2, len(enc.labels)), **(settings or {}).get(name, {}))
         model, secs = fit_timed(est, train)
         fm = FittedModel(name, model, secs, scoring_pipeline(task, enc, model))
         if name in ("elastic_net", "least_squares") and model.hasSummary:
@@ -194,10 +199,10 @@ def fit_indexed(spark: SparkSession, task: Task, raw: DataFrame, models: tuple[s
     return enc, data, fitted
 
 
-def run_indexed_experiment(spark: SparkSession, task: Task, raw: DataFrame, report_path: str,
+def run_indexed_experiment(spark: SparkSession, task: Task, raw: DataFrame, report_path: str | None,
                            models: tuple[str, ...] | None = None, models_root: str | None = None,
                            overwrite: bool = False, fraction: float = 0.7,
-                           seed: int = 42) -> ExperimentRun:
+                           seed: int = 42, settings: dict[str, dict] | None = None) -> ExperimentRun:
     """Run one indexed experiment and write its report to ``report_path``.
 
     Binary tasks report ``auc_hard`` on train and test, multiclass tasks test
@@ -207,7 +212,7 @@ def run_indexed_experiment(spark: SparkSession, task: Task, raw: DataFrame, repo
     ``Models/<dataset>_<algorithm>``.
     """
     models = models or TASK_MODELS[task.dataset]
-    enc, data, fitted = fit_indexed(spark, task, raw, models, fraction, seed)
+    enc, data, fitted = fit_indexed(spark, task, raw, models, fraction, seed, settings)
     try:
         parts = []
         for name, fm in fitted.items():
@@ -259,12 +264,12 @@ def run_formula_experiment(spark: SparkSession, spec: FormulaSpec, usable: DataF
     """
     terms = [c for c in usable.columns if c not in (spec.key, spec.target)]
     if test is None:
-        numbered = training_rows(usable, spec.key, spark).persist(StorageLevel.MEMORY_AND_DISK)
+        numbered = training_rows(usable, spec.key).persist(StorageLevel.MEMORY_AND_DISK)
         drawn = split_exact(numbered, spec.key, fraction, seed, occ=OCC)
     else:
         numbered = None
-        drawn = (training_rows(usable, spec.key, spark).withColumn("split", F.lit("train"))
-                 .unionByName(training_rows(test, spec.key, spark)
+        drawn = (training_rows(usable, spec.key).withColumn("split", F.lit("train"))
+                 .unionByName(training_rows(test, spec.key)
                               .withColumn("split", F.lit("test"))))
     drawn = visible_levels(drawn, terms).select(
         spec.key, OCC, F.col(spec.target).alias(TARGET), *terms, "split"
@@ -317,7 +322,3 @@ def run_formula_experiment(spark: SparkSession, spec: FormulaSpec, usable: DataF
         if numbered is not None:
             numbered.unpersist()
     return ExperimentRun(report, fitted)
-
-
-def vector_column_as_array(df: DataFrame, column: str, out: str) -> DataFrame:
-    return df.withColumn(out, vector_to_array(F.col(column)))

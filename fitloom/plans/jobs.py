@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import hashlib
 
+import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,18 +22,20 @@ from fitloom.functions import metrics as M
 from fitloom.functions.cleaning import decimal_comma, parse_double, quote, row_mean
 from fitloom.operators import columns as C
 from fitloom.operators import splits as S
-from fitloom.operators.encoding import (IndexerEncoding, fit_category_indexer,
-                                        fit_formula, fit_label_indexer, one_hot_block,
-                                        value_index_table, vector_suffix, visible_levels)
+from fitloom.operators.encoding import (IndexerEncoding, fit_formula, frequency_index,
+                                        one_hot_block,
+                                        vector_suffix, visible_levels)
 from fitloom.operators.estimators import (ALGORITHM_CODES, FEATURES, LABEL, PREDICTION,
                                           PROBABILITY, RAW, build_estimator)
 from fitloom.plans import experiments as X
 from fitloom.plans.datasets import TASK_MODELS, TASKS
+from fitloom.plans.preparing import Roles, prepare_rows
 from fitloom.sources import reports
+from fitloom.sources.csv import check_header, read_csv_header, read_csv_headerless
 from fitloom.sources.csv import register_table as _register
 from fitloom.sources.models import load_pipeline
-from fitloom.sources.schemas import KERNEL_RUN_COLUMNS, KERNEL_SETTINGS, SCHEMAS, read_table
-from fitloom.sources.storage import fresh_folder, path_exists, stable_folder
+from fitloom.sources.schemas import KERNEL_RUN_COLUMNS, KERNEL_SETTINGS, SCHEMAS, read_table, table_path
+from fitloom.sources.storage import fresh_folder, stable_folder
 
 REPAIRED = ("how_tall_in_meters", "body_mass_index", "z4")
 
@@ -156,28 +160,26 @@ def _wearable_encoding(usable: DataFrame) -> IndexerEncoding:
 
 
 def feature_width(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Length of the readings' feature vector: numbers plus one-hot blocks."""
-    enc = _wearable_encoding(_wearable_usable(spark, tables_dir))
-    return spark.createDataFrame([(enc.width,)], "width int")
+    """Length of the readings' feature vector: numbers plus one slot less than levels per category."""
+    task = TASKS["wearable"]
+    width = F.lit(len(task.numeric))
+    for c in task.categorical:
+        width = width + F.greatest(F.countDistinct(c) - 1, F.lit(0))
+    return _wearable_usable(spark, tables_dir).agg(width.cast("int").alias("width"))
 
 
 def index_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Activity classes with their frequency index: (class, label_index, rows)."""
-    readings = read_table(spark, tables_dir, "wearable_readings").select("class")
-    model = fit_label_indexer(readings.where(F.col("class").isNotNull()), "class")
-    table = value_index_table(readings, "class", list(model.labels), "label_index")
-    return table.select(F.col("value").alias("class"), "label_index", "rows")
+    readings = read_table(spark, tables_dir, "wearable_readings")
+    return frequency_index(readings, "class", "label_index").withColumnRenamed("value", "class")
 
 
 def index_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequency index of every user and gender value: (column, value, category_index, rows)."""
-    cats = ["user", "gender"]
-    readings = read_table(spark, tables_dir, "wearable_readings").select(*cats)
-    model = fit_category_indexer(readings, cats, handle_invalid="skip")
-    parts = [value_index_table(readings, c, list(levels), "category_index")
-             .select(F.lit(c).alias("column"), "value", "category_index", "rows")
-             for c, levels in zip(cats, model.labelsArray)]
-    return X.union_all(parts)
+    readings = read_table(spark, tables_dir, "wearable_readings")
+    return X.union_all([frequency_index(readings, c, "category_index")
+                        .select(F.lit(c).alias("column"), "value", "category_index", "rows")
+                        for c in TASKS["wearable"].categorical])
 
 
 def one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -236,8 +238,18 @@ def split_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def check_mass_files(spark: SparkSession, tables_dir: str) -> None:
+    """Fail unless both supplied files of the mass search hold the same columns.
+
+    The files' own schemas count, not the declared one, which would hide a column that is
+    missing, renamed or of another type.
+    """
+    S.check_same_schema(*(spark.read.parquet(table_path(tables_dir, t)) for t in ("mass_train", "mass_test")))
+
+
 def split_predefined(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Supplied train and test files of the mass search, schemas checked, as one table."""
+    check_mass_files(spark, tables_dir)
     both = S.split_predefined(read_table(spark, tables_dir, "mass_train"),
                               read_table(spark, tables_dir, "mass_test"))
     return both.select("event_id", "label", "split")
@@ -246,17 +258,22 @@ def split_predefined(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- models
 
 
-def _fit_all(spark: SparkSession, tables_dir: str, task_name: str, model: str,
-             table: str | None = None):
-    """Encode every usable row of a task and fit ``model`` on all of them."""
+def _laid_out(spark: SparkSession, tables_dir: str, task_name: str):
+    """A task's encoding and all its usable rows, encoded and persisted; the caller releases them."""
     task = TASKS[task_name]
-    raw = read_table(spark, tables_dir, table or task.table)
-    enc, encoded = X.encode_indexed(task, raw, layout=spark)
+    enc, encoded, usable = X.encode_indexed(task, read_table(spark, tables_dir, task.table))
     data = encoded.persist()
+    data.count()
+    usable.unpersist()
+    return task, enc, data
+
+
+def _fit_all(spark: SparkSession, tables_dir: str, task_name: str, model: str, **settings):
+    """Fit ``model`` on all usable rows of a task; ``settings`` overrides the preset."""
+    task, enc, data = _laid_out(spark, tables_dir, task_name)
     est = build_estimator(model, "pipeline", num_features=enc.width,
-                          num_classes=max(2, len(enc.labels)))
-    fitted = est.fit(data)
-    return task, enc, data, fitted
+                          num_classes=max(2, len(enc.labels)), **settings)
+    return task, enc, data, est.fit(data)
 
 
 def _positive_index(labels: list[str], positive: str = "1.0") -> int:
@@ -274,9 +291,11 @@ def _score_mass_test(spark: SparkSession, tables_dir: str, model_name: str,
     scored = X.scoring_pipeline(task, enc, fitted).transform(read_table(spark, tables_dir,
                                                                          "mass_test"))
     vector = PROBABILITY if score_name == "probability" else RAW
-    score = vector_to_array(vector).getItem(_positive_index(enc.labels)).alias(score_name)
-    prediction = F.col("predicted").cast("double").alias("prediction")
-    cols = ([prediction, score] if score_name == "probability" else [score, prediction])
+    score = vector_to_array(vector).getItem(_positive_index(enc.labels))
+    cut = 0.5 if score_name == "probability" else 0.0  # at a tie the score decides, not the label's index
+    prediction = (F.when(F.col("predicted").isNotNull(), (score > cut).cast("double"))).alias("prediction")
+    named = score.alias(score_name)
+    cols = [prediction, named] if score_name == "probability" else [named, prediction]
     path = fresh_folder(spark, "tables", f"mass_{model_name}")
     scored.select("event_id", "label", *cols).write.mode("errorifexists").parquet(path)
     data.unpersist()
@@ -321,20 +340,29 @@ def _coefficients(spark: SparkSession, model, names: list[str]) -> DataFrame:
     return spark.createDataFrame(rows, "term string, coefficient double")
 
 
-def _kernel_linear(spark: SparkSession, tables_dir: str, model_name: str):
-    return _fit_all(spark, tables_dir, "kernel", model_name)
+def _kernel_elastic_net(spark: SparkSession, tables_dir: str):
+    """Elastic net of mean kernel run time with a penalty of 0.3 on standardized features and target.
+
+    Spark divides the given penalty by the target's sample deviation; it is multiplied
+    here, so that the penalty applies to the standardized target. The solver runs to its minimum.
+    """
+    task = TASKS["kernel"]
+    spread = task.usable(read_table(spark, tables_dir, task.table)).agg(
+        F.var_pop(task.label) / F.stddev_samp(task.label)).first()[0]
+    return _fit_all(spark, tables_dir, "kernel", "elastic_net",
+                    regParam=0.3 * (spread or 1.0), maxIter=200, tol=1e-10)
 
 
 def elastic_net(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Elastic-net coefficients for mean kernel run time, on the original scale."""
-    task, enc, data, fitted = _kernel_linear(spark, tables_dir, "elastic_net")
+    task, enc, data, fitted = _kernel_elastic_net(spark, tables_dir)
     data.unpersist()
     return _coefficients(spark, fitted, list(task.numeric))
 
 
 def least_squares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unpenalized least-squares coefficients for mean kernel run time."""
-    task, enc, data, fitted = _kernel_linear(spark, tables_dir, "least_squares")
+    task, enc, data, fitted = _fit_all(spark, tables_dir, "kernel", "least_squares")
     data.unpersist()
     return _coefficients(spark, fitted, list(task.numeric))
 
@@ -342,14 +370,18 @@ def least_squares(spark: SparkSession, tables_dir: str) -> DataFrame:
 def gaussian_glm(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gaussian identity-link GLM coefficients for song year.
 
-    The fit needs more usable rows than terms (intercept included); with fewer
-    the job fails instead of returning an arbitrary solution.
+    The fit needs more usable rows than terms (intercept included) and linearly
+    independent features; otherwise the job fails instead of returning an arbitrary
+    solution. The rank is that of the features' correlation matrix.
     """
-    task = TASKS["song"]
-    rows = task.usable(read_table(spark, tables_dir, task.table)).count()
-    if rows <= len(task.numeric) + 1:
-        raise ValueError(f"{rows} usable rows cannot determine {len(task.numeric) + 1} terms")
-    task, enc, data, fitted = _fit_all(spark, tables_dir, "song", "gaussian_glm")
+    task, _, data = _laid_out(spark, tables_dir, "song")
+    rows, terms = data.count(), len(task.numeric) + 1
+    if rows <= terms:
+        raise ValueError(f"{rows} usable rows cannot determine {terms} terms")
+    related = Correlation.corr(data, FEATURES).first()[0].toArray()
+    if not np.isfinite(related).all() or np.linalg.matrix_rank(related, tol=1e-8, hermitian=True) < terms - 1:
+        raise ValueError("the features are linearly dependent, so their coefficients are not determined")
+    fitted = build_estimator("gaussian_glm", "pipeline").fit(data)
     data.unpersist()
     return _coefficients(spark, fitted, list(task.numeric))
 
@@ -367,7 +399,7 @@ def regression_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def linear_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Residual of every usable kernel row under the elastic net's coefficients."""
-    task, enc, data, fitted = _kernel_linear(spark, tables_dir, "elastic_net")
+    task, enc, data, fitted = _kernel_elastic_net(spark, tables_dir)
     data.unpersist()
     usable = task.usable(read_table(spark, tables_dir, "kernel_runs"))
     pred = F.lit(float(fitted.intercept))
@@ -379,7 +411,7 @@ def linear_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def objective_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The elastic net's objective after each iteration: (iteration, objective)."""
-    task, enc, data, fitted = _kernel_linear(spark, tables_dir, "elastic_net")
+    task, enc, data, fitted = _kernel_elastic_net(spark, tables_dir)
     history = list(fitted.summary.objectiveHistory)
     data.unpersist()
     return spark.createDataFrame([(i, float(v)) for i, v in enumerate(history)],
@@ -456,7 +488,7 @@ def mass_supplied_split_experiment(spark: SparkSession, tables_dir: str) -> Data
     """Fit on the supplied training file, score the supplied test file by accuracy."""
     train_raw = read_table(spark, tables_dir, "mass_train")
     test_raw = read_table(spark, tables_dir, "mass_test")
-    S.check_same_schema(train_raw, test_raw)
+    check_mass_files(spark, tables_dir)
     cols = train_raw.columns
     spec = X.FormulaSpec("mass", "event_id", "label", True,
                          ("logistic_regression", "linear_svm"), ("accuracy",))
@@ -508,53 +540,135 @@ def song_formula_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
                                     fresh_folder(spark, "reports", "song_formula")).report
 
 
+SUITE = ("collider", "mass", "terrain", "wearable", "kernel", "song")
+
+
+def run_suite(spark: SparkSession, tables: dict[str, DataFrame], output_path: str,
+              models_root: str | None = None) -> DataFrame:
+    """Run the six indexed experiments on the given tables and write one combined report.
+
+    Each table is read once. The reports, a few rows each, are kept in memory until
+    all experiments have ended, so a failure leaves nothing behind.
+    """
+    parts = [X.run_indexed_experiment(spark, TASKS[dataset], tables[TASKS[dataset].table], None,
+                                      models_root=models_root, overwrite=True).report
+             for dataset in SUITE]
+    return X.write_report(X.union_all(parts), output_path)
+
+
 def run_benchmark_suite(spark: SparkSession, tables: dict[str, str], output_path: str,
                         models_root: str | None = None) -> DataFrame:
-    """Run the six indexed experiments and write one combined report.
+    """The suite over Parquet tables; ``tables`` maps each table name to its path."""
+    frames = {t: spark.read.schema(SCHEMAS[t]).parquet(tables[t]) for t in (TASKS[d].table for d in SUITE)}
+    return run_suite(spark, frames, output_path, models_root)
+
+
+def run_file_suite(spark: SparkSession, files: dict[str, str], output_path: str,
+                   models_root: str | None = None) -> DataFrame:
+    """The suite over delimited text files; ``files`` maps each table name to a file or folder.
 
-    ``tables`` maps each table name to its Parquet path; each table is read
-    once. Any failing experiment fails the job before the combined report is
-    written, so no partial report exists.
+    Events, land cells and songs come without a header, the others with one, which must
+    name the table's columns; readings are separated by semicolons. A missing file or a
+    wrong header fails the job before any experiment runs.
     """
-    staged = []
-    for dataset in ("collider", "mass", "terrain", "wearable", "kernel", "song"):
-        task = TASKS[dataset]
-        raw = spark.read.schema(SCHEMAS[task.table]).parquet(tables[task.table])
-        staging = f"{output_path.rstrip('/')}__staging/{dataset}"
-        run = X.run_indexed_experiment(spark, task, raw, staging, models_root=models_root,
-                                       overwrite=True)
-        staged.append(run.report)
-    X.union_all(staged).coalesce(1).write.mode("errorifexists").parquet(output_path)
-    return spark.read.parquet(output_path)
+    frames = {}
+    for dataset in SUITE:
+        table = TASKS[dataset].table
+        schema = SCHEMAS[table]
+        if dataset in ("collider", "terrain", "song"):
+            frames[table] = read_csv_headerless(spark, files[table], schema, schema.fieldNames())
+        else:
+            sep = ";" if dataset == "wearable" else ","
+            check_header(spark, files[table], schema, sep)
+            frames[table] = read_csv_header(spark, files[table], schema, sep)
+    return run_suite(spark, frames, output_path, models_root)
 
 
 def benchmark_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All six main experiments in one job, as one report."""
-    tables = {t: f"{tables_dir.rstrip('/')}/{t}.parquet" for t in SCHEMAS}
+    tables = {t: table_path(tables_dir, t) for t in SCHEMAS}
     return run_benchmark_suite(spark, tables, fresh_folder(spark, "reports", "suite"))
 
 
+# --------------------------------------------------------------------------- tables of any kind
+
+
+def prepare_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mass events, land cells and songs, each encoded by its column roles and split 70/30."""
+    roles = {
+        "mass_train": Roles("event_id", "label", True, tuple(f"f{i}" for i in range(27)), ("mass",)),
+        "terrain_cells": Roles("cell_id", "_c54", True, tuple(f"_c{i}" for i in range(54))),
+        "song_features": Roles("song_id", "_c0", False, tuple(f"_c{i}" for i in range(1, 91))),
+    }
+    parts = []
+    for table, own in roles.items():
+        rows, encoders = prepare_rows(read_table(spark, tables_dir, table), own)
+        encoders.write().save(fresh_folder(spark, "encoders", table))
+        parts.append(rows.select(F.lit(table).alias("dataset"), F.col(own.key).alias("row_id"), "label", "features", "split"))
+    return X.union_all(parts)
+
+
+def unusable_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows that the six main experiments leave out, with the columns at fault: (dataset, row_id, bad_columns)."""
+    parts = []
+    for dataset in SUITE:
+        task = TASKS[dataset]
+        raw = read_table(spark, tables_dir, task.table)
+        wanted = {*task.numeric, *task.categorical, *(task.runs or (task.label,))}
+        table = task.repaired_table(raw)
+        types = dict(table.dtypes)
+        bad = [F.when(F.col(quote(c)).isNull() | (F.isnan(quote(c)) if types[c] == "double" else F.lit(False)), F.lit(c))
+               for c in raw.columns if c in wanted]
+        parts.append(table.select(F.lit(dataset).alias("dataset"), F.col(task.key).alias("row_id"),
+                                  F.array_compact(F.array(*bad)).alias("bad_columns"))
+                     .where(F.size("bad_columns") > 0))
+    path = fresh_folder(spark, "tables", "unusable_rows")
+    X.union_all(parts).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def terrain_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test cells by true and predicted cover type: (model, cover_type, predicted_cover_type, rows)."""
+    task = TASKS["terrain"]
+    enc, data, fitted = X.fit_indexed(spark, task, read_table(spark, tables_dir, task.table), TASK_MODELS["terrain"])
+    labels = F.array(*[F.lit(int(v)) for v in enc.labels])
+    named = lambda c: F.element_at(labels, F.col(c).cast("int") + 1)
+    parts = [fm.model.transform(data.where("split = 'test'"))
+             .groupBy(F.lit(name).alias("model"), named(LABEL).alias("cover_type"), named(PREDICTION).alias("predicted_cover_type"))
+             .agg(F.count(F.lit(1)).alias("rows")) for name, fm in fitted.items()]
+    path = fresh_folder(spark, "tables", "terrain_confusion")
+    X.union_all(parts).write.parquet(path)
+    data.unpersist()
+    return spark.read.parquet(path)
+
+
+def terrain_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much the cover-type forest relies on each attribute: (column, importance)."""
+    task, _, data, forest = _fit_all(spark, tables_dir, "terrain", "random_forest")
+    data.unpersist()
+    return spark.createDataFrame([(c, float(v)) for c, v in zip(task.numeric, forest.featureImportances.toArray())],
+                                 "column string, importance double")
+
+
 # --------------------------------------------------------------------------- saved models
 
 
-def _ensure_saved_forest(spark: SparkSession, tables_dir: str) -> str:
+def save_forest(spark: SparkSession, tables_dir: str) -> str:
+    """Fit the wearable forest on its train split, save its pipeline and return the folder."""
+    task = TASKS["wearable"]
     home = models_home(spark, tables_dir)
-    path = f"{home}/Models/wearable_{ALGORITHM_CODES['random_forest']}"
-    if not path_exists(spark, f"{path}/metadata"):
-        task = TASKS["wearable"]
-        X.run_indexed_experiment(spark, task, read_table(spark, tables_dir, task.table),
-                                 fresh_folder(spark, "reports", "wearable_forest"),
-                                 models=("random_forest",), models_root=home, overwrite=True)
-    return path
+    X.run_indexed_experiment(spark, task, read_table(spark, tables_dir, task.table), None,
+                             models=("random_forest",), models_root=home, overwrite=True)
+    return saved_forest_path(spark, tables_dir)
 
 
 def saved_forest_path(spark: SparkSession, tables_dir: str) -> str:
-    """Folder of the wearable forest pipeline, fitting and saving it when absent."""
-    return _ensure_saved_forest(spark, tables_dir)
+    """Folder in which the experiments on these tables save the wearable forest."""
+    return f"{models_home(spark, tables_dir)}/Models/wearable_{ALGORITHM_CODES['random_forest']}"
 
 
 def saved_model_rescoring(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the saved wearable forest and score every raw reading."""
+    """Load the saved wearable forest and score every raw reading; fails if none was saved."""
     pipeline = load_pipeline(spark, saved_forest_path(spark, tables_dir))
     raw = read_table(spark, tables_dir, "wearable_readings")
     return pipeline.transform(raw).select("reading_id", F.col("predicted").alias("predicted_class"))
@@ -576,10 +690,9 @@ def predict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def verify_reload(spark: SparkSession, pipeline, path: str, rows: DataFrame, key: str) -> None:
     """Fail unless the pipeline saved at ``path`` predicts exactly like ``pipeline``."""
-    loaded = load_pipeline(spark, path)
-    a = pipeline.transform(rows).select(key, "predicted")
-    b = loaded.transform(rows).select(key, "predicted")
-    if a.exceptAll(b).limit(1).count() or b.exceptAll(a).limit(1).count():
+    digest = F.sum(F.xxhash64(key, "predicted").cast("decimal(38,0)"))
+    a, b = (p.transform(rows).agg(F.count(F.lit(1)), digest).first() for p in (pipeline, load_pipeline(spark, path)))
+    if a != b:
         raise AssertionError(f"reloaded pipeline at {path} predicts differently")
 
 

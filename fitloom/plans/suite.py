@@ -40,7 +40,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parse_args(argv)
     spark = SparkSession.builder.appName("fitloom-suite").getOrCreate()
     report = run_benchmark_suite(spark, table_paths(args), args.output, models_root=args.models)
-    report.orderBy("dataset", "model", "split", "metric").show(100, truncate=False)
+    report.orderBy("dataset", "model", "split", "metric").show(report.count(), truncate=False)
 
 
 if __name__ == "__main__":

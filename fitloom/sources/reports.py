@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+REPORT_SCHEMA = ("run_id string, dataset string, model string, split string, "
+                 "metric string, value double")
 REPORT_COLUMNS = ["run_id", "dataset", "model", "split", "metric", "value"]
 
 
@@ -23,4 +25,5 @@ def append_run(report: DataFrame, folder: str, run_id: str) -> DataFrame:
 
 
 def read_runs(spark, folder: str) -> DataFrame:
-    return spark.read.parquet(folder).select(*REPORT_COLUMNS)
+    """All runs, with the run's name as text even where it looks like a number."""
+    return spark.read.schema(REPORT_SCHEMA).parquet(folder).select(*REPORT_COLUMNS)

@@ -2,7 +2,7 @@
 
 The stream reads text with the table's declared schema (never inferred), keeps
 its progress in a checkpoint, and writes each micro-batch to its own folder
-``batch=<id>`` with overwrite. A batch replayed after a crash therefore
+``stream=<id>/batch=<id>`` with overwrite. A batch replayed after a crash therefore
 replaces its own output instead of doubling it, and the file source's
 checkpoint guarantees that no file is read twice or skipped across restarts.
 Lines that do not parse go to a quarantine folder, one text line each.
@@ -10,6 +10,8 @@ Lines that do not parse go to a quarantine folder, one text line each.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,14 +43,17 @@ def read_delimited_stream(spark: SparkSession, landing: str,
     return reader.load(landing)
 
 
-def _writer(table: str, quarantine: str, columns: list[str]):
+def _writer(table: str, quarantine: str, checkpoint: str, columns: list[str]):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # The stream's id lies in its checkpoint; two streams may append to one table.
+        stream = json.loads(batch.sparkSession.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+        folder = f"stream={stream}/batch={batch_id}"
         batch = batch.persist()
         try:
             good = batch.where(F.col(CORRUPT).isNull()).select(*columns)
             bad = batch.where(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("value"))
-            good.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
-            bad.write.mode("overwrite").text(f"{quarantine}/batch={batch_id}")
+            good.write.mode("overwrite").parquet(f"{table}/{folder}")
+            bad.write.mode("overwrite").text(f"{quarantine}/{folder}")
         finally:
             batch.unpersist()
     return write_batch
@@ -63,7 +68,7 @@ def ingest_readings(spark: SparkSession, landing: str, table: str, checkpoint: s
     it again after more files land and it continues where it left off.
     """
     stream = read_delimited_stream(spark, landing, schema, sep)
-    writer = (stream.writeStream.foreachBatch(_writer(table, quarantine, schema.fieldNames()))
+    writer = (stream.writeStream.foreachBatch(_writer(table, quarantine, checkpoint, schema.fieldNames()))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="10 seconds")
@@ -72,7 +77,7 @@ def ingest_readings(spark: SparkSession, landing: str, table: str, checkpoint: s
 
 def read_ingested(spark: SparkSession, table: str,
                   schema: T.StructType = WEARABLE_READINGS) -> DataFrame:
-    """The ingested table, in the declared column order, without the batch column."""
+    """The ingested table, in the declared column order, without the folder columns."""
     return spark.read.schema(schema).parquet(table).select(*schema.fieldNames())
 
 
