@@ -101,7 +101,8 @@ def mix_sources(documents: DataFrame, weights: list[float], limit: float = 3.0,
 
     Long documents are rounded first. What a source then misses or has too much is
     spread over its shorter documents before these are rounded, so that a source
-    misses its target by about half of a short document.
+    misses its target by about half of a short document. Only a source whose shorter
+    documents can't make up for one long document misses by more, by half of that one.
 
     Null sources form a source of their own, the last. Null and empty texts have size
     0. Documents need distinct ids; rows that repeat an id share one decision.
@@ -125,12 +126,14 @@ def mix_sources(documents: DataFrame, weights: list[float], limit: float = 3.0,
         F.col("source").eqNullSafe(F.col("_source"))).select("source", (F.col("due") - F.col("taken")).alias("missed"))
     room = _with_source(short.groupBy("source").agg(F.count("*").alias("rows"), F.sum("size").alias("room")), missed)
     moved = F.coalesce(F.col("missed") / F.nullif("room", F.lit(0)), F.lit(0.0))
-    spread = F.col("size") * F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("part") + moved))
-    second = round_copies(_with_source(short, room).withColumn("mass", spread), "source", seed + 1)
+    share = F.least(F.lit(limit), F.greatest(F.lit(0.0), F.col("whole") + F.col("part") + moved))
+    short = checkpointed(_with_source(short, room).withColumn("share", share)
+                         .withColumn("whole", F.floor("share")).withColumn("part", F.col("share") - F.col("whole")))
+    second = round_copies(short.withColumn("mass", mass), "source", seed + 1)
 
     extra = first.union(second).groupBy("key").agg(F.max("extra").alias("extra"))
-    return each.join(extra, "key").select(F.col("key").alias("doc_id"), "size", "source_size", "target",
-                                          (F.col("whole") + F.col("extra")).cast("int").alias("copies"))
+    return long.union(short.select(long.columns)).join(extra, "key").select(
+        F.col("key").alias("doc_id"), "size", "source_size", "target", (F.col("whole") + F.col("extra")).cast("int").alias("copies"))
 
 
 def _with_source(rows: DataFrame, by_source: DataFrame) -> DataFrame:
