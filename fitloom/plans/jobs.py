@@ -343,12 +343,12 @@ def _coefficients(spark: SparkSession, model, names: list[str]) -> DataFrame:
 def _kernel_elastic_net(spark: SparkSession, tables_dir: str):
     """Elastic net of mean kernel run time with a penalty of 0.3 on standardized features and target.
 
-    Spark divides the given penalty by the target's sample deviation; it is multiplied
+    Spark divides the given penalty by the target's standard deviation; it is multiplied
     here, so that the penalty applies to the standardized target. The solver runs to its minimum.
     """
     task = TASKS["kernel"]
     spread = task.usable(read_table(spark, tables_dir, task.table)).agg(
-        F.var_pop(task.label) / F.stddev_samp(task.label)).first()[0]
+        F.stddev_pop(task.label)).first()[0]
     return _fit_all(spark, tables_dir, "kernel", "elastic_net",
                     regParam=0.3 * (spread or 1.0), maxIter=200, tol=1e-10)
 

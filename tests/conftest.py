@@ -36,3 +36,9 @@ def small() -> str:
 @pytest.fixture(scope="session")
 def medium() -> str:
     return data_dir("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd() -> str:
+    """Small tables with nulls, repeated rows and repeated keys."""
+    return data_dir("odd")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,12 +42,51 @@ def test_gaussian_glm_equals_least_squares(spark, medium):
         assert glm[name] == pytest.approx(v, rel=1e-5, abs=1e-6)
 
 
-def test_elastic_net_zeroes_and_iterations(spark, medium):
-    coefs = J.elastic_net(spark, medium).collect()
-    assert len(coefs) == 15
-    summary = {(r.split, r.metric): r.value for r in J.linear_summary(spark, medium).collect()}
-    assert 1 <= summary[("train", "iterations")] <= 15
-    assert summary[("test", "rmse")] >= 0 and summary[("test", "r2")] <= 1
+def _coordinate_descent(x: np.ndarray, y: np.ndarray, l1: float, l2: float) -> np.ndarray:
+    """Minimizer of |y - xb|^2 / 2n + l1 |b| + l2 b^2 / 2 for standardized x and y."""
+    b = np.zeros(x.shape[1])
+    for _ in range(2_000):
+        for j in range(len(b)):
+            if x[:, j].any():
+                rho = x[:, j] @ (y - x @ b + x[:, j] * b[j]) / len(y)
+                b[j] = np.sign(rho) * max(abs(rho) - l1, 0) / (x[:, j] @ x[:, j] / len(y) + l2)
+    return b
+
+
+def test_elastic_net_is_the_minimizer_with_exact_zeros(spark, medium):
+    got = {r.term: r.coefficient for r in J.elastic_net(spark, medium).collect()}
+    task = TASKS["kernel"]
+    rows = task.usable(read_table(spark, medium, "kernel_runs")).toPandas()
+    x, y = rows[list(task.numeric)].to_numpy(float), rows["run_mean"].to_numpy()
+    sx, sy = x.std(axis=0), y.std()
+    scaled = (x - x.mean(axis=0)) / np.where(sx > 0, sx, 1)
+    want = _coordinate_descent(scaled, (y - y.mean()) / sy, 0.3 * 0.8, 0.3 * 0.2) * sy / np.where(sx > 0, sx, 1)
+    for name, w in zip(task.numeric, want, strict=True):
+        assert got[name] == pytest.approx(w, rel=1e-4, abs=1e-6)
+        assert (got[name] == 0.0) == (w == 0.0)
+    assert got["intercept"] == pytest.approx(y.mean() - x.mean(axis=0) @ want, rel=1e-5)
+
+
+def test_linear_diagnostics_follow_the_coefficients(spark, medium):
+    rows = J.linear_diagnostics(spark, medium).toPandas()
+    coefs = {r.term: r.coefficient for r in J.elastic_net(spark, medium).collect()}
+    runs = read_table(spark, medium, "kernel_runs").toPandas().drop_duplicates("config_id").set_index("config_id")
+    want = coefs["intercept"] + sum(runs[c] * coefs[c] for c in TASKS["kernel"].numeric)
+    assert np.allclose(rows.prediction, want[rows.config_id])
+    assert np.allclose(rows.residual + rows.prediction, rows.target)
+    assert abs(rows.residual.mean()) < 1e-4 * rows.target.std()
+
+
+def test_objective_history_falls(spark, medium):
+    values = [r.objective for r in J.objective_history(spark, medium).orderBy("iteration").collect()]
+    assert len(values) > 1 and values[-1] == min(values)
+
+
+def test_gaussian_glm_refuses_dependent_features(spark, medium, tmp_path):
+    songs = read_table(spark, medium, "song_features").withColumn("_c2", F.col("_c1") * 2)
+    songs.write.parquet(str(tmp_path / "song_features.parquet"))
+    with pytest.raises(ValueError, match="linearly dependent"):
+        J.gaussian_glm(spark, str(tmp_path))
 
 
 def test_regression_tree_leaves_are_means(spark, medium):

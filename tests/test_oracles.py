@@ -40,9 +40,7 @@ def test_job_matches_sql(spark, medium, job, sql):
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_sql_on_odd_rows(spark, job, sql):
-    from conftest import data_dir
-    odd = data_dir("odd")
+def test_job_matches_sql_on_odd_rows(spark, odd, job, sql):
     assert_matches_sql(job(spark, odd), sql, odd)
 
 

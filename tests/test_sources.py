@@ -88,3 +88,12 @@ def test_ingest_survives_restarts_and_quarantines_bad_lines(spark):
     assert rows[2].name == "" and rows[2].h is None
     bad = [r.value for r in ingest.read_quarantine(spark, f"{root}/bad").collect()]
     assert len(bad) == 1 and bad[0].startswith("3;cy")
+
+
+def test_two_streams_append_to_one_table(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for i in (1, 2):
+        _write(f"{root}/landing{i}", "part.csv", f"id;name;h;n;at\n{i};ann;1,62;3;2026-03-02T00:00:00Z\n")
+        ingest.ingest_readings(spark, f"{root}/landing{i}", f"{root}/table", f"{root}/ckpt{i}",
+                               f"{root}/bad", schema=SCHEMA).awaitTermination()
+    assert sorted(r.id for r in ingest.read_ingested(spark, f"{root}/table", SCHEMA).collect()) == [1, 2]
