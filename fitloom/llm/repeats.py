@@ -106,10 +106,11 @@ def _packed(unit: Unit):
 
 
 def _windows_of(unit: Unit):
-    """Every window of the packed runs on its own, by digest."""
+    """Every window of the wanted runs on its own, by digest."""
+    pack = _packed(unit)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (p for b in batches for p in slices(b, "packed")):
+        for part in (p for b in pack(batches) for p in slices(b, "packed")):
             symbols, rows, *_ = unit.symbols(part.column("packed"))
             windows = part.column("windows").to_numpy()
             start = spread(rows[:-1], rows[:-1] + windows)
@@ -128,7 +129,8 @@ def covered_ranges(documents: DataFrame, unit: Unit, compare: Callable[[pa.Table
     """Symbols of each text that repeated windows cover: doc_id and an array of ranges ``spans``.
 
     With ``lower_only`` a window counts as repeated only if a text with a smaller
-    doc_id has it too. ``compare`` gets packed runs of whole buckets and returns, for
+    doc_id has it too; a run that equals that of the first text with its anchor is then
+    repeated as it stands. ``compare`` gets packed runs of whole buckets and returns, for
     stretches of their windows that are repeated, the run's row, the first window, the
     end, and the smallest doc_id with such a window.
     """
@@ -136,24 +138,27 @@ def covered_ranges(documents: DataFrame, unit: Unit, compare: Callable[[pa.Table
         _runs_of(unit), "doc_id long, start int, windows int, anchor long, digest long"))
     anchors = written(runs.groupBy("anchor").agg(
         F.count("*").alias("_runs"), F.min("doc_id").alias("lowest"), F.max("doc_id").alias("_highest"),
-        (F.min("digest") == F.max("digest")).alias("alike"), (F.count("*") > CROWD).alias("crowded"))
-        .where("lowest < _highest" if lower_only else "_runs > 1").select("anchor", "lowest", "alike", "crowded"))
+        (F.min("digest") == F.max("digest")).alias("alike"), (F.count("*") > CROWD).alias("crowded"),
+        F.min_by("digest", "doc_id").alias("first"))
+        .where("lowest < _highest" if lower_only else "_runs > 1").select("anchor", "lowest", "first", "alike", "crowded"))
     live = written(runs.join(anchors, "anchor"))  # both sides come from tables, so that Spark can split common anchors
     reach = F.lit(unit.width - 1)
     repeated = F.col("doc_id") > F.col("lowest") if lower_only else F.lit(True)
-    plain = live.where("alike").where(repeated).select("doc_id", F.array(F.struct(
+    settled = F.col("alike") | (F.col("digest") == F.col("first")) if lower_only else F.col("alike")
+    plain = live.where(settled).where(repeated).select("doc_id", F.array(F.struct(
         "start", (F.col("start") + F.col("windows") + reach).alias("stop"))).alias("spans"))
 
     mixed = live.where("not alike").drop("lowest")
+    open_runs = live.where(~settled).where(repeated).drop("lowest")
 
-    def packed(runs: DataFrame) -> DataFrame:
+    def packed(runs: DataFrame, function: Callable, schema: str) -> DataFrame:
         distinct = runs.groupBy("anchor", "digest", "windows").agg(
             F.count("*").alias("copies"), F.min(F.struct("doc_id", "start")).alias("home"))
         wanted = (distinct.select(F.col("home.doc_id").alias("doc_id"), F.struct(
             F.col("home.start").alias("start"), "windows", "anchor", "digest", "copies", F.col("home.doc_id").alias("lowest")).alias("run"))
             .groupBy("doc_id").agg(F.collect_list("run").alias("runs")))
         return documents.join(wanted, "doc_id").mapInArrow(
-            _packed(unit), "anchor long, digest long, windows int, copies long, lowest long, packed binary")
+            function(unit), f"anchor long, digest long, windows int, copies long, lowest long, {schema}")
 
     def bucket(table: pa.Table, cuts: np.ndarray) -> Iterator[pa.RecordBatch]:
         row, first, end, lowest = compare(table)
@@ -166,18 +171,17 @@ def covered_ranges(documents: DataFrame, unit: Unit, compare: Callable[[pa.Table
              pa.ListArray.from_arrays(pa.array(np.append(begin, len(row)), pa.int32()), stretches)],
             ["anchor", "digest", "windows", "stretches"])
 
-    found = map_groups(packed(mixed.where("not crowded")), ["anchor"], bucket, "anchor long, digest long, windows int, "
+    found = map_groups(packed(mixed.where("not crowded"), _packed, "packed binary"), ["anchor"], bucket, "anchor long, digest long, windows int, "
                        "stretches array<struct<from:int,to:int,lowest:long>>", rows=4_000)
     if anchors.where("crowded and not alike").head(1):
-        alone = packed(mixed.where("crowded")).mapInArrow(
-            _windows_of(unit), "anchor long, digest long, windows int, copies long, lowest long, from int, window long")
+        alone = packed(mixed.where("crowded"), _windows_of, "from int, window long")
         again = (alone.groupBy("anchor", "window").agg(F.sum("copies").alias("copies"), F.min("lowest").alias("lowest"))
                  .where("copies > 1").drop("copies"))
         found = found.union(
             alone.drop("copies", "lowest").join(again, ["anchor", "window"]).groupBy("anchor", "digest", "windows")
             .agg(F.collect_list(F.struct("from", (F.col("from") + 1).alias("to"), "lowest")).alias("stretches")))
     own = F.filter("stretches", lambda s: (F.col("doc_id") > s.lowest) if lower_only else F.lit(True))
-    compared = (mixed.join(found, ["anchor", "digest", "windows"])
+    compared = (open_runs.join(found, ["anchor", "digest", "windows"])
                 .select("doc_id", F.transform(own, lambda s: F.struct(
                     (F.col("start") + s["from"]).alias("start"), (F.col("start") + s["to"] + reach).alias("stop"))).alias("spans"))
                 .where(F.size("spans") > 0))

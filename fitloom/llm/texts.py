@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 SEPARATORS = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 _IS_SEPARATOR = np.zeros(256, dtype=bool)
 _IS_SEPARATOR[list(SEPARATORS)] = True
