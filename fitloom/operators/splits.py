@@ -40,6 +40,11 @@ def split_fraction(df: DataFrame, key: str, fraction: float = 0.7, seed: int = 4
     return df.withColumn(out, F.when(fraction_hash(F.col(key), seed) < cut, "train").otherwise("test"))
 
 
+def assign_folds(df: DataFrame, key: str, folds: int, seed: int, out: str = "fold") -> DataFrame:
+    """Add ``out``, a fold from 0 to ``folds`` - 1 for each distinct key, whatever the partitioning."""
+    return df.withColumn(out, F.pmod(fraction_hash(F.col(key), seed), F.lit(folds)).cast("int"))
+
+
 def number_copies(df: DataFrame, key: str, out: str = "_occ",
                   partitions: int | None = None) -> DataFrame:
     """Give the copies of each key the occurrence numbers 0 .. c-1.

@@ -115,6 +115,13 @@ class ExperimentRun:
 # --------------------------------------------------------------------------- indexed
 
 
+def fit_encoding(task: Task, usable: DataFrame, categorical: tuple[str, ...]) -> IndexerEncoding:
+    """Fit the label and feature encoders of a task, with the given ones of its categories."""
+    return IndexerEncoding(usable, task.label if task.classify else None,
+                           [c for c in task.features if c not in task.categorical],
+                           list(categorical), task.classify)
+
+
 def encode_indexed(task: Task, raw: DataFrame) -> tuple[IndexerEncoding, DataFrame, DataFrame]:
     """Fit the indexer encoding on all usable rows and encode them for training.
 
@@ -123,9 +130,7 @@ def encode_indexed(task: Task, raw: DataFrame) -> tuple[IndexerEncoding, DataFra
     laid out for training.
     """
     usable = task.usable(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    enc = IndexerEncoding(usable, task.label if task.classify else None,
-                          [c for c in task.features if c not in task.categorical],
-                          list(task.categorical), task.classify)
+    enc = fit_encoding(task, usable, task.categorical)
     encoded = enc.transform(training_rows(usable, task.key))
     if not task.classify:
         encoded = encoded.withColumn(LABEL, F.col(task.label).cast("double"))

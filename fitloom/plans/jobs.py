@@ -30,6 +30,7 @@ from fitloom.operators.estimators import (ALGORITHM_CODES, FEATURES, LABEL, PRED
 from fitloom.plans import experiments as X
 from fitloom.plans.datasets import TASK_MODELS, TASKS
 from fitloom.plans.preparing import Roles, prepare_rows
+from fitloom.plans.validation import accuracy_on_unseen, select_model
 from fitloom.sources import reports
 from fitloom.sources.csv import check_header, read_csv_header, read_csv_headerless
 from fitloom.sources.csv import register_table as _register
@@ -650,6 +651,23 @@ def terrain_feature_importance(spark: SparkSession, tables_dir: str) -> DataFram
                                  "column string, importance double")
 
 
+TERRAIN_CANDIDATES = (("random_forest", "10"), ("random_forest", "20"), ("random_forest", "50"),
+                      ("mlp", "100,100"), ("mlp", "50"))
+
+
+def terrain_model_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forest size and perceptron layers for cover type by cross-validation; the winner is refitted and saved."""
+    task = TASKS["terrain"]
+    return select_model(task, read_table(spark, tables_dir, task.table), TERRAIN_CANDIDATES,
+                        fresh_folder(spark, "models", "terrain_selected"))
+
+
+def wearable_unseen_wearers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy of the activity forest on each wearer when it has seen none of their readings."""
+    task = TASKS["wearable"]
+    return accuracy_on_unseen(task, read_table(spark, tables_dir, task.table), "user")
+
+
 # --------------------------------------------------------------------------- saved models
 
 

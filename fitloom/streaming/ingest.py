@@ -43,11 +43,18 @@ def read_delimited_stream(spark: SparkSession, landing: str,
     return reader.load(landing)
 
 
+def batch_folder(batch: DataFrame, batch_id: int, checkpoint: str) -> str:
+    """A micro-batch's own folder, the same when it is replayed.
+
+    The stream's id lies in its checkpoint, so two streams may write to one table.
+    """
+    stream = json.loads(batch.sparkSession.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+    return f"stream={stream}/batch={batch_id}"
+
+
 def _writer(table: str, quarantine: str, checkpoint: str, columns: list[str]):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # The stream's id lies in its checkpoint; two streams may append to one table.
-        stream = json.loads(batch.sparkSession.read.text(f"{checkpoint}/metadata").first()[0])["id"]
-        folder = f"stream={stream}/batch={batch_id}"
+        folder = batch_folder(batch, batch_id, checkpoint)
         batch = batch.persist()
         try:
             good = batch.where(F.col(CORRUPT).isNull()).select(*columns)
