@@ -296,31 +296,36 @@ def run_formula_experiment(spark: SparkSession, spec: FormulaSpec, usable: DataF
         width = feature_width(encoded_train)
         fitted: dict[str, FittedModel] = {}
         parts = []
-        held = drawn.select(spec.key, OCC, "split", F.col(TARGET).alias("_truth"))
-        target_type = dict(usable.dtypes)[spec.target]
         for name in spec.models:
             est = build_estimator(name, "formula", num_features=width,
                                   num_classes=max(2, len(labels)))
             model, secs = fit_timed(est, encoded_train)
             fitted[name] = FittedModel(name, model, secs)
-            scored_rows = drawn.where(F.col("split").isin(*spec.splits)).drop(TARGET)
-            pred = model.transform(formula.transform(scored_rows))
+            parts.append(scalar_rows(spark, [(spec.dataset, name, "train", "fit_seconds", secs)]))
+
+        scored_rows = drawn.where(F.col("split").isin(*spec.splits))
+        pred = formula.transform(scored_rows.drop(TARGET)).select(spec.key, OCC, FEATURES)
+        target_type = dict(usable.dtypes)[spec.target]
+        guesses = [f"_guess_{name}" for name in spec.models]
+        for name, guess in zip(spec.models, guesses):
+            kept = pred.columns
+            pred = fitted[name].model.transform(pred)
+            value = F.col(PREDICTION)
             if spec.classify:
                 pred = IndexToString(inputCol=PREDICTION, outputCol=DECODED,
                                      labels=labels).transform(pred)
-                guess = F.col(DECODED).cast(target_type)
-            else:
-                guess = F.col(PREDICTION)
-            paired = (pred.select(spec.key, OCC, guess.alias("_guess"))
-                      .join(held, [spec.key, OCC], "inner"))
-            aggs = []
-            for metric in spec.metrics:
-                fn = {"accuracy": M.accuracy, "rmse": M.rmse,
-                      "squared_correlation": M.squared_correlation}[metric]
-                aggs.append(fn("_truth", "_guess").alias(metric))
-            parts.append(metric_rows(paired.groupBy("split").agg(*aggs), spec.dataset, name,
-                                     list(spec.metrics)))
-            parts.append(scalar_rows(spark, [(spec.dataset, name, "train", "fit_seconds", secs)]))
+                value = F.col(DECODED).cast(target_type)
+            pred = pred.select(*kept, value.alias(guess))
+        # All models' predictions meet the held-out labels in one join.
+        paired = (pred.drop(FEATURES)
+                  .join(scored_rows.select(spec.key, OCC, "split", F.col(TARGET).alias("_truth")),
+                        [spec.key, OCC], "inner"))
+        score = {"accuracy": M.accuracy, "rmse": M.rmse, "squared_correlation": M.squared_correlation}
+        scores = F.array(*[F.struct(F.lit(name).alias("model"), F.lit(metric).alias("metric"),
+                                    score[metric]("_truth", guess).cast("double").alias("value"))
+                           for name, guess in zip(spec.models, guesses) for metric in spec.metrics])
+        parts.append(paired.groupBy("split").agg(scores.alias("_scores"))
+                     .select(F.lit(spec.dataset).alias("dataset"), "split", F.inline("_scores")))
         report = write_report(union_all(parts), report_path)
     finally:
         drawn.unpersist()
