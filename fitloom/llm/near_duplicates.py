@@ -95,18 +95,22 @@ def _compare(least: float):
         apart = table.column("low").to_numpy() != table.column("high").to_numpy()
         data, offsets = row_bytes(table.column("ngrams").combine_chunks())
         values, offsets = data.view(np.uint64) if len(data) else np.zeros(0, np.uint64), offsets // 8
-        links, root = np.zeros(len(ids), np.int64), ids.copy()
+        links, root, kept = np.zeros(len(ids), np.int64), ids.copy(), np.ones(len(ids), dtype=bool)
         for low, high in zip(cuts[:-1], cuts[1:], strict=True):
             order = np.argsort(ids[low:high], kind="stable")
+            again = np.zeros(high - low, dtype=bool)  # copies of a whole row meet here; one of them counts
+            again[order[1:]] = ids[low:high][order[1:]] == ids[low:high][order[:-1]]
+            kept[low:high] = ~again
             shared = _overlaps(values[offsets[low]:offsets[high]], np.diff(offsets[low:high + 1]))
             sizes = np.diff(offsets[low:high + 1])
             linked = shared >= least * (sizes[:, None] + sizes - shared) - 1e-9
             np.fill_diagonal(linked, False)
+            linked[again], linked[:, again] = False, False
             if apart[low]:
                 linked &= block[low:high, None] != block[low:high]
             links[low:high] = linked @ copies[low:high]
             root[low:high][order] = ids[low:high][order][lowest_linked(linked[np.ix_(order, order)])]
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(root), pa.array(links)], ["doc_id", "root", "links"])
+        yield pa.RecordBatch.from_arrays([pa.array(c[kept]) for c in (ids, root, links)], ["doc_id", "root", "links"])
 
     return run
 
@@ -147,11 +151,13 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, ngram: int =
     Each component of candidates is then compared on full n-gram sets.
 
     A text of fewer than ``ngram`` words has one n-gram, of all its words. Texts that
-    are null or without words are linked to nothing. Rows without an id are left out.
+    are null or without words are linked to nothing. Copies of a whole row count as one
+    document; rows without an id are left out.
     """
     bands = bands_for(similarity, recall, rows)
     signed = written(signatures(documents, ngram, bands, rows, seed))
-    texts = signed.groupBy("digest").agg(F.min("doc_id").alias("text_id"), F.count("*").alias("copies"))
+    each = signed.groupBy("doc_id").agg(F.min("digest").alias("digest"))
+    texts = each.groupBy("digest").agg(F.min("doc_id").alias("text_id"), F.count("*").alias("copies"))
     first = written(texts.join(signed.select(F.col("doc_id").alias("text_id"), "keys", "sketch"), "text_id"))
     keys = first.select(F.col("text_id").alias("doc_id"), F.explode("keys").alias("key"))
     meeting = written(keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1"))
@@ -170,7 +176,7 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, ngram: int =
     texts = (texts.join(links, "text_id", "left").join(classes.withColumnRenamed("node", "text_id"), "text_id", "left")
              .select("digest", "text_id", F.coalesce("root", "text_id").alias("class_id"),
                      (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
-    found = signed.select("doc_id", "digest").join(texts, "digest").drop("digest")
-    return (documents.where("doc_id is not null").select("doc_id").join(found, "doc_id", "left")
+    found = each.join(texts, "digest").drop("digest")
+    return (documents.where("doc_id is not null").select("doc_id").distinct().join(found, "doc_id", "left")
             .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
                     F.coalesce("text_id", "doc_id").alias("text_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")))

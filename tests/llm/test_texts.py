@@ -63,6 +63,11 @@ def test_near_duplicates_equal_all_pairs(documents, monkeypatch, block):
         assert got[i].class_id == min(seen)
 
 
+def test_copies_of_a_row_are_one_document(documents):
+    once, twice = (sorted(near.near_duplicates(d).collect()) for d in (documents, documents.union(documents.where("doc_id % 2 = 0"))))
+    assert twice == once
+
+
 @pytest.mark.parametrize("crowd", [10_000, 1])
 def test_passages_go_where_an_earlier_document_has_them(documents, monkeypatch, crowd):
     monkeypatch.setattr(repeats, "CROWD", crowd)
