@@ -37,13 +37,20 @@ def matrix(column: pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1)
 
 
+def _once(part: pa.Table) -> pa.Table:
+    """The rows without those that repeat an id."""
+    first = np.unique(part.column("vec_id").to_numpy(), return_index=True)[1]
+    return part if len(first) == len(part) else part.take(pa.array(first))
+
+
 def search_shards(vectors: DataFrame, queries: DataFrame, search: Callable[[np.ndarray, np.ndarray, pa.Table], Iterator[pa.RecordBatch]],
                   schema: str) -> DataFrame:
     """Let every block of queries meet every shard of the vectors.
 
     Both sides are cut so that a task holds a bounded number of values; a small table
     is still cut into enough shards to keep the cluster's cores busy. ``search`` gets the shard's
-    ids and vectors, and the queries with all their columns.
+    ids and vectors, and the queries with all their columns. Rows that repeat an id
+    meet in one shard and count once.
     """
     first = vectors.select(F.size("embedding")).head()
     rows = max(1, SHARD_VALUES // (first[0] if first else 1))
@@ -61,7 +68,7 @@ def search_shards(vectors: DataFrame, queries: DataFrame, search: Callable[[np.n
         for low, high in zip(cuts[:-1], cuts[1:], strict=True):
             part = table.slice(low, high - low)
             asked = part.column("asked")
-            queries, rows = part.filter(asked), part.filter(pc.invert(asked))
+            queries, rows = _once(part.filter(asked)), _once(part.filter(pc.invert(asked)))
             if len(queries) and len(rows):
                 yield from search(rows.column("vec_id").to_numpy(), matrix(rows.column("embedding")), queries)
 
