@@ -24,7 +24,7 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each class of near-duplicates."""
+    """Keep the first document of each class of near-duplicates; rows that share an id stay or go together."""
     later = near_duplicates(docs).where("doc_id <> class_id").select("doc_id")
     return docs.join(later, "doc_id", "left_anti").select(docs.columns)
 
@@ -39,7 +39,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until each source has its share of the words."""
-    copies = mix_sources(docs, SOURCE_WEIGHTS).where("copies > 0").select("doc_id", "copies")
+    copies = mix_sources(docs, SOURCE_WEIGHTS).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
     return (docs.join(copies, "doc_id").withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
             .select(docs.columns))
 

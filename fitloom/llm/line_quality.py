@@ -169,7 +169,8 @@ def fit_quality(documents: DataFrame, labels: DataFrame, sample: int = 4_000) ->
 
     ``labels`` has doc_id and label (0 or 1). The documents with the smallest hashes
     of their ids are taken, so reruns agree. Only features of their lines reach the
-    driver. Documents without a label take no part; one label value at least is needed.
+    driver. Documents without a label take no part. If there is none with a label,
+    nothing is known, and the model gives every document a score of one half.
     """
     chosen = (labels.where("doc_id is not null and label is not null").select("doc_id", F.col("label").cast("int").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
@@ -186,7 +187,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, sample: int = 4_000) ->
     found = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
              .mapInArrow(run, "doc_id long, label int, lines array<double>").toArrow().sort_by("doc_id").combine_chunks())
     if not len(found):
-        raise ValueError("no labelled document to learn from")
+        return LineModel(np.zeros(N_FEATURES), np.ones(N_FEATURES), np.zeros(3 * N_FEATURES + 1), np.zeros((2, 2)))
     held = found.column("lines").combine_chunks()
     lines = held.flatten().to_numpy().reshape(-1, N_FEATURES + 1)
     rows = np.concatenate([[0], np.cumsum(held.value_lengths().to_numpy())]) // (N_FEATURES + 1)

@@ -69,8 +69,8 @@ def test_odd_texts_get_a_score(spark, medium):
     rows = score_quality(odd, model).collect()
     assert len(rows) == 6 and all(0 <= r.score <= 1 for r in rows)
     assert score_quality(odd.limit(0), model).count() == 0
-    with pytest.raises(ValueError):
-        fit_quality(documents, labels.limit(0))
+    unknown = fit_quality(documents, labels.limit(0))
+    assert {r.score for r in score_quality(odd, unknown).collect()} == {0.5}
 
 
 def test_shards_are_contiguous_and_even(documents, nothing):
@@ -170,6 +170,21 @@ def test_neighbours_are_nearly_all_found(spark, medium, vectors):
     assert nearest_neighbours(few, few).count() == 6 and nearest_neighbours(few.limit(0), few).count() == 0
 
 
+def test_rows_that_repeat_an_id_answer_once(vectors):
+    twice = vectors.union(vectors.where("vec_id % 3 = 0"))
+    for search in (largest_products, nearest_neighbours):
+        once, again = (sorted(search(v, v.where("vec_id % 50 = 0")).collect()) for v in (vectors, twice))
+        if search is largest_products:
+            assert again == once
+        assert len({(r.query_id, r.vec_id) for r in again}) == len(again) == len(once)
+
+
+def test_pipeline_of_empty_tables_is_empty(spark, medium, tmp_path):
+    for table in ("documents", "labels"):
+        spark.read.parquet(f"{medium}/{table}.parquet").limit(0).write.parquet(str(tmp_path / f"{table}.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
 @pytest.mark.parametrize("folder", ["medium", "odd"])
 def test_pipeline_stages_keep_the_columns(spark, request, folder):
     folder = request.getfixturevalue(folder)
