@@ -16,6 +16,8 @@ from fitloom.llm.sharding import shard_documents
 from fitloom.llm.substring_dedup import remove_repeated_passages
 from fitloom.llm.suffix_dedup import remove_repeated_strings
 from fitloom.llm.token_counts import read_pieces, token_counts
+from fitloom.llm.web_archives import follow_revisits, read_archives, write_archives
+from fitloom.sources.storage import fresh_folder
 
 QUALITY_THRESHOLD = 0.3
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
@@ -91,3 +93,10 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of all sources, weighted 5, 2, 1 in turn, takes of each document."""
     found = mix_sources(_read(spark, folder, "documents"), SOURCE_WEIGHTS)
     return found.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to web archives, equal payloads once, and read back."""
+    path = write_archives(_read(spark, folder, "pages"), fresh_folder(spark, "archives"))
+    return follow_revisits(read_archives(spark, path, payloads=False)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
