@@ -8,7 +8,8 @@ encoding uses ``RFormula`` with the dot form, one column as target and every
 other column as a term.
 
 Category levels and labels are the only data that reach the driver: a fitted
-indexer holds them, as in any Spark ML pipeline.
+indexer holds them, as in any Spark ML pipeline. They are counted on the cluster
+first, and a column with more than ``LEVEL_LIMIT`` of them fails with its name.
 """
 
 from __future__ import annotations
@@ -25,6 +26,20 @@ from fitloom.operators.estimators import FEATURES, LABEL
 from fitloom.sources.storage import checkpointed
 
 ORDER = "frequencyDesc"
+LEVEL_LIMIT = 100_000
+
+
+def check_levels(df: DataFrame, columns: list[str], limit: int = LEVEL_LIMIT) -> None:
+    """Fail if a column has more distinct values than an encoder on the driver should hold.
+
+    The values of all columns are counted in one pass of sketches, to about one percent.
+    """
+    if not columns:
+        return
+    counts = df.agg(*[F.approx_count_distinct(quote(c), 0.01) for c in columns]).first()
+    too_many = [f"{c!r} has about {n:,}" for c, n in zip(columns, counts, strict=True) if n > limit]
+    if too_many:
+        raise ValueError(f"column {', '.join(too_many)} levels; an encoder takes {limit:,} at most")
 
 
 def index_suffix(c: str) -> str:
@@ -37,6 +52,7 @@ def vector_suffix(c: str) -> str:
 
 def fit_label_indexer(df: DataFrame, label: str, out: str = LABEL) -> StringIndexerModel:
     """Index label values by frequency; decoding uses ``model.labels``."""
+    check_levels(df, [label])
     return StringIndexer(inputCol=label, outputCol=out, stringOrderType=ORDER,
                          handleInvalid="error").fit(df)
 
@@ -44,6 +60,7 @@ def fit_label_indexer(df: DataFrame, label: str, out: str = LABEL) -> StringInde
 def fit_category_indexer(df: DataFrame, columns: list[str],
                          handle_invalid: str = "error") -> StringIndexerModel:
     """One multi-column indexer: one counting pass for every categorical column."""
+    check_levels(df, columns)
     return StringIndexer(inputCols=columns, outputCols=[index_suffix(c) for c in columns],
                          stringOrderType=ORDER, handleInvalid=handle_invalid).fit(df)
 
@@ -114,7 +131,7 @@ class IndexerEncoding:
     """
 
     def __init__(self, df: DataFrame, label: str | None, numeric: list[str],
-                 categorical: list[str], classify: bool):
+                 categorical: list[str], classify: bool, level_limit: int = LEVEL_LIMIT):
         self.numeric, self.categorical = list(numeric), list(categorical)
         self.types = dict(df.dtypes)
         self.label_model = None
@@ -123,6 +140,7 @@ class IndexerEncoding:
         self._labels: list[str] = []
         indexed = ([label] if (classify and label) else []) + self.categorical
         stages: list[Transformer] = []
+        check_levels(df, indexed, level_limit)
         if indexed:
             # One counting pass for the label and every categorical column.
             fitted = StringIndexer(inputCols=indexed, outputCols=[index_suffix(c) for c in indexed],
@@ -188,6 +206,18 @@ class IndexerEncoding:
         extra = "".join(f", {x}" for x in safe)
         return SQLTransformer(statement=f"SELECT *, {usable} AS _usable{extra} FROM __THIS__")
 
+    @property
+    def saveable(self) -> PipelineModel:
+        """All fitted encoders as one pipeline, the label's first.
+
+        It takes later rows, with or without a label: one that is null or was never seen
+        gets the index after the last known label.
+        """
+        label = []
+        if self.label_model:
+            label = [self.label_model.copy({self.label_model.handleInvalid: "keep"})]
+        return PipelineModel(stages=[*label, *self.stages])
+
     def transform(self, df: DataFrame) -> DataFrame:
         """Encode ``df``; adds ``_label`` when a label indexer was fitted."""
         out = self.label_model.transform(df) if self.label_model else df
@@ -198,18 +228,29 @@ class IndexerEncoding:
 # names are built from level names, and an empty name is rejected. U+0000
 # sorts before every other non-empty text, as the empty text does, so ties in
 # frequency keep their order.
-EMPTY_LEVEL = "\u0000"
+EMPTY_LEVEL = "\\u0000"
+
+
+def term_name(column: str) -> str:
+    """Name of a column's copy that enters a formula."""
+    return f"{column}__term"
+
 
+def term_columns(df: DataFrame, columns: list[str]) -> SQLTransformer:
+    """A saveable stage that copies columns as terms of a formula, and flags rows that have them all.
 
-def visible_levels(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Text columns with empty strings renamed to ``EMPTY_LEVEL`` (still one level)."""
+    Terms are named by ``term_name``; an empty text becomes a level with a name. ``_usable`` is
+    false where a term is null or NaN.
+    """
     types = dict(df.dtypes)
-    return df.withColumns({c: F.when(F.col(quote(c)) == "", F.lit(EMPTY_LEVEL))
-                           .otherwise(F.col(quote(c)))
-                           for c in columns if types.get(c) == "string"})
+    terms = [f"CASE WHEN {quote(c)} = '' THEN '{EMPTY_LEVEL}' ELSE {quote(c)} END" if types[c] == "string" else quote(c)
+             for c in columns]
+    present = [f"{quote(c)} IS NOT NULL" + (f" AND NOT isnan({quote(c)})" if types[c] in ("double", "float") else "") for c in columns]
+    named = ", ".join(f"{term} AS {quote(term_name(c))}" for c, term in zip(columns, terms, strict=True))
+    return SQLTransformer(statement=f"SELECT *, {named}, {' AND '.join(present)} AS _usable FROM __THIS__")
 
 
-def fit_formula(df: DataFrame, target: str, classify: bool, handle_invalid: str = "keep"):
+def fit_formula(df: DataFrame, target: str, classify: bool, handle_invalid: str = "keep", level_limit: int = LEVEL_LIMIT):
     """Fit ``target ~ .`` over every column of ``df``.
 
     Numeric columns enter as they are, text columns are indexed by frequency
@@ -219,9 +260,8 @@ def fit_formula(df: DataFrame, target: str, classify: bool, handle_invalid: str
     keys never leak into the formula; ``target`` must be a plain identifier
     (letters, digits, underscores), which the formula parser accepts.
     """
+    check_levels(df, [c for c, kind in df.dtypes if kind == "string"], level_limit)
     formula = RFormula(formula=f"{target} ~ .", featuresCol=FEATURES, labelCol=LABEL,
                        forceIndexLabel=classify, handleInvalid=handle_invalid,
                        stringIndexerOrderType=ORDER)
     return formula.fit(df)
-
-

@@ -69,9 +69,8 @@ def build_estimator(model: str, preset: str = "pipeline", *, num_features: int |
                          fitIntercept=True, **params)
     if model == "random_forest":
         return RandomForestClassifier(**io, rawPredictionCol=RAW, probabilityCol=PROBABILITY,
-                                      maxDepth=5, maxBins=32, impurity="gini",
-                                      bootstrap=True, featureSubsetStrategy="auto",
-                                      seed=SEED, **params)
+                                      impurity="gini", bootstrap=True, featureSubsetStrategy="auto",
+                                      seed=SEED, **{"maxDepth": 5, "maxBins": 32, **params})
     if model == "mlp":
         if not num_features or not num_classes:
             raise ValueError("the perceptron needs num_features and num_classes")
@@ -87,6 +86,6 @@ def build_estimator(model: str, preset: str = "pipeline", *, num_features: int |
         return GeneralizedLinearRegression(**io, family="gaussian", link="identity",
                                            fitIntercept=True, **params)
     if model == "regression_tree":
-        return DecisionTreeRegressor(**io, maxDepth=5, maxBins=32, minInstancesPerNode=1,
-                                     impurity="variance", seed=SEED, **params)
+        return DecisionTreeRegressor(**io, minInstancesPerNode=1, impurity="variance", seed=SEED,
+                                     **{"maxDepth": 5, "maxBins": 32, **params})
     raise KeyError(f"unknown model {model!r}")

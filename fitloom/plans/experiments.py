@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions import metrics as M
 from fitloom.operators.encoding import (IndexerEncoding, feature_width, fit_formula,
-                                        fit_label_indexer, visible_levels)
+                                        fit_label_indexer, term_columns, term_name)
 from fitloom.operators.estimators import (ALGORITHM_CODES, FEATURES, LABEL, PREDICTION,
                                           build_estimator)
 from fitloom.operators.splits import number_copies, split_exact, split_fraction
@@ -96,7 +96,7 @@ def write_report(report: DataFrame, path: str | None) -> DataFrame:
 
 @dataclass
 class FittedModel:
-    """A fitted model with its fit time and, for indexed runs, a scoring pipeline."""
+    """A fitted model with its fit time and a pipeline that scores raw rows."""
 
     name: str
     model: Transformer
@@ -257,15 +257,54 @@ class FormulaSpec:
 TARGET = "target__"
 
 
+@dataclass
+class FormulaFit:
+    """Models fitted from one formula, with the stages that encode its terms and the target's labels."""
+
+    encoders: PipelineModel
+    labels: list[str]
+    models: dict[str, FittedModel]
+
+
+def fit_formula_models(train: DataFrame, terms: list[str], classify: bool, models: tuple[str, ...],
+                       settings: dict[str, dict] | None = None) -> FormulaFit:
+    """Fit models of the column ``TARGET`` on all ``terms``.
+
+    ``train`` is laid out for training and misses no value. ``settings`` overrides the
+    preset of single models. Each model's pipeline takes raw rows, with or without a target,
+    and adds ``predicted``: null where a term is missing; a text that training did not have
+    counts as a level of its own.
+    """
+    named = term_columns(train, terms)
+    rows, labels = named.transform(train), []
+    if classify:
+        # Index the target first; the formula then takes it as a number.
+        label_model = fit_label_indexer(train, TARGET, out=LABEL)
+        labels = list(label_model.labels)
+        rows = label_model.transform(rows).drop(TARGET).withColumnRenamed(LABEL, TARGET)
+    formula = fit_formula(rows.select(TARGET, *map(term_name, terms)), TARGET, classify=False)
+    encoded = formula.transform(rows)
+    fitted: dict[str, FittedModel] = {}
+    for name in models:
+        est = build_estimator(name, "formula", **{"num_features": feature_width(encoded), "num_classes": max(2, len(labels)),
+                                                  **(settings or {}).get(name, {})})
+        model, secs = fit_timed(est, encoded)
+        decoder = [IndexToString(inputCol=PREDICTION, outputCol=DECODED, labels=labels)] if classify else []
+        value = SQLTransformer(statement=f"SELECT *, CASE WHEN _usable THEN {DECODED if classify else PREDICTION} END AS predicted FROM __THIS__")
+        fitted[name] = FittedModel(name, model, secs, PipelineModel(stages=[named, formula, model, *decoder, value]))
+    return FormulaFit(PipelineModel(stages=[named, formula]), labels, fitted)
+
+
 def run_formula_experiment(spark: SparkSession, spec: FormulaSpec, usable: DataFrame,
-                           report_path: str, test: DataFrame | None = None,
-                           fraction: float = 0.8, seed: int = 123) -> ExperimentRun:
+                           report_path: str, test: DataFrame | None = None, fraction: float = 0.8,
+                           seed: int = 123, settings: dict[str, dict] | None = None) -> ExperimentRun:
     """Fit ``target ~ .`` on an exact share of ``usable`` (or on all of it when
     ``test`` is supplied) and score the held-out rows without their label.
 
     ``usable`` holds the key, the target and the terms only, with no missing
     values. Predictions are decoded to the original label values and meet the
-    held-out labels on (key, occurrence), never by position.
+    held-out labels on (key, occurrence), never by position. ``settings`` overrides the
+    preset of single models. Every fitted model comes with a pipeline for raw rows.
     """
     terms = [c for c in usable.columns if c not in (spec.key, spec.target)]
     if test is None:
@@ -276,35 +315,19 @@ def run_formula_experiment(spark: SparkSession, spec: FormulaSpec, usable: DataF
         drawn = (training_rows(usable, spec.key).withColumn("split", F.lit("train"))
                  .unionByName(training_rows(test, spec.key)
                               .withColumn("split", F.lit("test"))))
-    drawn = visible_levels(drawn, terms).select(
-        spec.key, OCC, F.col(spec.target).alias(TARGET), *terms, "split"
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    drawn = drawn.select(spec.key, OCC, F.col(spec.target).alias(TARGET), *terms,
+                         "split").persist(StorageLevel.MEMORY_AND_DISK)
     if numbered is not None:
         drawn.count()  # materialize the drawn rows, then release the numbered ones
         numbered.unpersist()
         numbered = None
     try:
-        train = drawn.where(F.col("split") == "train")
-        labels: list[str] = []
-        if spec.classify:
-            # Index the target on train only; the formula then takes it as a number.
-            label_model = fit_label_indexer(train, TARGET, out=LABEL)
-            labels = list(label_model.labels)
-            train = label_model.transform(train).drop(TARGET).withColumnRenamed(LABEL, TARGET)
-        formula = fit_formula(train.select(TARGET, *terms), TARGET, classify=False)
-        encoded_train = formula.transform(train)
-        width = feature_width(encoded_train)
-        fitted: dict[str, FittedModel] = {}
-        parts = []
-        for name in spec.models:
-            est = build_estimator(name, "formula", num_features=width,
-                                  num_classes=max(2, len(labels)))
-            model, secs = fit_timed(est, encoded_train)
-            fitted[name] = FittedModel(name, model, secs)
-            parts.append(scalar_rows(spark, [(spec.dataset, name, "train", "fit_seconds", secs)]))
+        found = fit_formula_models(drawn.where(F.col("split") == "train"), terms, spec.classify, spec.models, settings)
+        fitted = found.models
+        parts = [scalar_rows(spark, [(spec.dataset, name, "train", "fit_seconds", fm.seconds)]) for name, fm in fitted.items()]
 
         scored_rows = drawn.where(F.col("split").isin(*spec.splits))
-        pred = formula.transform(scored_rows.drop(TARGET)).select(spec.key, OCC, FEATURES)
+        pred = found.encoders.transform(scored_rows.drop(TARGET)).select(spec.key, OCC, FEATURES)
         target_type = dict(usable.dtypes)[spec.target]
         guesses = [f"_guess_{name}" for name in spec.models]
         for name, guess in zip(spec.models, guesses):
@@ -313,7 +336,7 @@ def run_formula_experiment(spark: SparkSession, spec: FormulaSpec, usable: DataF
             value = F.col(PREDICTION)
             if spec.classify:
                 pred = IndexToString(inputCol=PREDICTION, outputCol=DECODED,
-                                     labels=labels).transform(pred)
+                                     labels=found.labels).transform(pred)
                 value = F.col(DECODED).cast(target_type)
             pred = pred.select(*kept, value.alias(guess))
         # All models' predictions meet the held-out labels in one join.

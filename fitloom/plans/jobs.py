@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Correlation
@@ -22,19 +23,19 @@ from fitloom.functions import metrics as M
 from fitloom.functions.cleaning import decimal_comma, parse_double, quote, row_mean
 from fitloom.operators import columns as C
 from fitloom.operators import splits as S
-from fitloom.operators.encoding import (IndexerEncoding, fit_formula, frequency_index,
-                                        one_hot_block,
-                                        vector_suffix, visible_levels)
+from fitloom.operators.encoding import (fit_formula, frequency_index,
+                                        one_hot_block, term_columns, term_name, vector_suffix)
 from fitloom.operators.estimators import (ALGORITHM_CODES, FEATURES, LABEL, PREDICTION,
                                           PROBABILITY, RAW, build_estimator)
 from fitloom.plans import experiments as X
 from fitloom.plans.datasets import TASK_MODELS, TASKS
+from fitloom.plans.formula_models import fit_formula_model
 from fitloom.plans.preparing import Roles, prepare_rows
 from fitloom.plans.validation import accuracy_on_unseen, select_model
 from fitloom.sources import reports
 from fitloom.sources.csv import check_header, read_csv_header, read_csv_headerless
 from fitloom.sources.csv import register_table as _register
-from fitloom.sources.models import load_pipeline
+from fitloom.sources.models import load_pipeline, save_pipeline
 from fitloom.sources.schemas import KERNEL_RUN_COLUMNS, KERNEL_SETTINGS, SCHEMAS, read_table, table_path
 from fitloom.sources.storage import fresh_folder, stable_folder
 
@@ -153,13 +154,6 @@ def _wearable_usable(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TASKS["wearable"].usable(read_table(spark, tables_dir, "wearable_readings"))
 
 
-def _wearable_encoding(usable: DataFrame) -> IndexerEncoding:
-    task = TASKS["wearable"]
-    return IndexerEncoding(usable, task.label, [c for c in task.features
-                                                if c not in task.categorical],
-                           list(task.categorical), classify=True)
-
-
 def feature_width(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Length of the readings' feature vector: numbers plus one slot less than levels per category."""
     task = TASKS["wearable"]
@@ -202,21 +196,35 @@ def formula_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """'class ~ .' over the raw readings: indexed class and one vector of terms."""
     raw = read_table(spark, tables_dir, "wearable_readings").drop("recorded_at")
     terms = [c for c in raw.columns if c not in ("reading_id", "class")]
-    usable = visible_levels(raw.dropna(subset=["class", *terms]), terms) \
-        .withColumnRenamed("class", X.TARGET)
-    model = fit_formula(usable.select(X.TARGET, *terms), X.TARGET, classify=True,
+    usable = raw.dropna(subset=["class", *terms]).withColumnRenamed("class", X.TARGET)
+    rows = term_columns(usable, terms).transform(usable)
+    model = fit_formula(rows.select(X.TARGET, *map(term_name, terms)), X.TARGET, classify=True,
                         handle_invalid="error")
-    return model.transform(usable).select(
+    return model.transform(rows).select(
         "reading_id", F.col(LABEL).alias("label"), vector_to_array(FEATURES).alias("features"))
 
 
+def encoders_path(spark: SparkSession, tables_dir: str, table: str) -> str:
+    """Shared folder in which the encoders fitted on a table of ``tables_dir`` are kept."""
+    return stable_folder(spark, "encoders", _digest(tables_dir), table)
+
+
+READING_ROLES = Roles("reading_id", "class", True,
+                      tuple(c for c in TASKS["wearable"].features if c not in TASKS["wearable"].categorical),
+                      TASKS["wearable"].categorical)
+
+
 def prepare(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleaned readings encoded with encoders fitted on all rows, split 70/30 by key."""
-    usable = _wearable_usable(spark, tables_dir)
-    enc = _wearable_encoding(usable)
-    encoded = enc.transform(usable).select(
-        "reading_id", F.col(LABEL).alias("label"), vector_to_array(FEATURES).alias("features"))
-    return S.split_fraction(encoded, "reading_id", 0.7, 42)
+    """Readings encoded with encoders fitted on all usable rows, split 70/30 by key.
+
+    The encoders are saved to ``encoders_path`` with the repair of text numbers, so that they
+    take raw readings; ``preparing.encode_rows`` and ``decode_labels`` apply them.
+    """
+    task = TASKS["wearable"]
+    repaired = task.repair_stage()
+    rows, encoders = prepare_rows(repaired.transform(read_table(spark, tables_dir, task.table)), READING_ROLES)
+    save_pipeline(PipelineModel(stages=[repaired, *encoders.stages]), encoders_path(spark, tables_dir, task.table), overwrite=True)
+    return rows
 
 
 # --------------------------------------------------------------------------- splits
@@ -512,8 +520,7 @@ def terrain_formula_experiment(spark: SparkSession, tables_dir: str) -> DataFram
 
 def wearable_formula_experiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw readings, constant columns dropped, forest against perceptron on an exact draw."""
-    raw = read_table(spark, tables_dir, "wearable_readings").drop("recorded_at")
-    kept, _ = C.drop_constant_columns(raw, protect=("reading_id", "class"))
+    kept = reading_terms(spark, tables_dir)
     usable = C.drop_missing(kept, kept.columns)
     spec = X.FormulaSpec("wearable", "reading_id", "class", True, ("random_forest", "mlp"),
                          ("accuracy",), splits=("train", "test"))
@@ -594,17 +601,22 @@ def benchmark_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- tables of any kind
 
 
+TABLE_ROLES = {
+    "mass_train": Roles("event_id", "label", True, tuple(f"f{i}" for i in range(27)), ("mass",)),
+    "terrain_cells": Roles("cell_id", "_c54", True, tuple(f"_c{i}" for i in range(54))),
+    "song_features": Roles("song_id", "_c0", False, tuple(f"_c{i}" for i in range(1, 91))),
+}
+
+
 def prepare_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mass events, land cells and songs, each encoded by its column roles and split 70/30."""
-    roles = {
-        "mass_train": Roles("event_id", "label", True, tuple(f"f{i}" for i in range(27)), ("mass",)),
-        "terrain_cells": Roles("cell_id", "_c54", True, tuple(f"_c{i}" for i in range(54))),
-        "song_features": Roles("song_id", "_c0", False, tuple(f"_c{i}" for i in range(1, 91))),
-    }
+    """Mass events, land cells and songs, each encoded by its column roles and split 70/30.
+
+    The encoders of each table are saved to ``encoders_path``.
+    """
     parts = []
-    for table, own in roles.items():
+    for table, own in TABLE_ROLES.items():
         rows, encoders = prepare_rows(read_table(spark, tables_dir, table), own)
-        encoders.write().save(fresh_folder(spark, "encoders", table))
+        save_pipeline(encoders, encoders_path(spark, tables_dir, table), overwrite=True)
         parts.append(rows.select(F.lit(table).alias("dataset"), F.col(own.key).alias("row_id"), "label", "features", "split"))
     return X.union_all(parts)
 
@@ -668,6 +680,33 @@ def wearable_unseen_wearers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accuracy_on_unseen(task, read_table(spark, tables_dir, task.table), "user")
 
 
+# --------------------------------------------------------------------------- formula models
+
+
+def reading_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw readings with the columns of 'class ~ .': no time of recording and no constant column."""
+    raw = read_table(spark, tables_dir, "wearable_readings").drop("recorded_at")
+    return C.drop_constant_columns(raw, protect=("reading_id", "class"))[0]
+
+
+def formula_model_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least squares of run time and a forest of activities, each saved, loaded and applied to its raw table.
+
+    Returns (dataset, row_id, predicted_value, predicted_class) for every row of both tables.
+    """
+    runs = C.drop_by_position(_kernel_with_mean(spark, tables_dir, "average"), 16, 19)
+    kernel = fit_formula_model(runs, "config_id", "average ~ .", "least_squares", {}, fresh_folder(spark, "models", "kernel_formula"))
+    forest = fit_formula_model(reading_terms(spark, tables_dir), "reading_id", "class ~ .", "random_forest",
+                               {"numTrees": 20, "maxDepth": 8, "maxBins": 32}, fresh_folder(spark, "models", "wearable_formula"))
+    value = load_pipeline(spark, kernel).transform(read_table(spark, tables_dir, "kernel_runs")).select(
+        F.lit("kernel").alias("dataset"), F.col("config_id").alias("row_id"),
+        F.col("predicted").alias("predicted_value"), F.lit(None).cast("string").alias("predicted_class"))
+    activity = load_pipeline(spark, forest).transform(read_table(spark, tables_dir, "wearable_readings")).select(
+        F.lit("wearable").alias("dataset"), F.col("reading_id").alias("row_id"),
+        F.lit(None).cast("double").alias("predicted_value"), F.col("predicted").alias("predicted_class"))
+    return value.unionByName(activity)
+
+
 # --------------------------------------------------------------------------- saved models
 
 
