@@ -47,7 +47,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages of 50 words that an earlier one has."""
     found = remove_repeated_passages(_read(spark, folder, "documents"))
-    return found.select("doc_id", "n_words", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"), "n_spans")
 
 
 def is_held_out(doc_id: str = "doc_id") -> F.Column:

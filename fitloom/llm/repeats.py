@@ -8,6 +8,8 @@ share one, so a whole run of windows travels as one packed string.
 Only runs whose anchor occurs again are looked at. If all runs with an anchor are
 equal, their windows are repeated as they stand. Otherwise one of each distinct run
 is sent to its anchor's bucket, where its windows are compared with the others'.
+The most common anchors are known to every task, so that a passage which many texts
+share is settled in one piece where it is found and its runs are not shuffled.
 Where very many runs share an anchor, as around a line that half of the corpus has,
 no bucket could hold them; their windows go separate ways, each by its own digest.
 """
@@ -26,6 +28,7 @@ from fitloom.llm.texts import Stretches, binary_column, find_words, row_bytes, s
 
 
 CROWD = 10_000
+COMMON = 2_000
 
 
 @dataclass(frozen=True)
@@ -124,6 +127,31 @@ def _windows_of(unit: Unit):
     return run
 
 
+def _settled(common: pa.Table, any_text: bool):
+    """Join successive runs that equal the first run of a common anchor to one; other runs stay as they are.
+
+    Unless ``any_text``, a run of the first text itself is left as it is.
+    """
+    common = common.sort_by("anchor")
+    known, lowest, first = (common.column(c).to_numpy() for c in ("anchor", "lowest", "first"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc, start, windows, anchor, digest = (batch.column(c).to_numpy() for c in ("doc_id", "start", "windows", "anchor", "digest"))
+            at = np.minimum(np.searchsorted(known, anchor), len(known) - 1)
+            settled = (known[at] == anchor) & (first[at] == digest) & (any_text | (doc > lowest[at]))
+            goes_on = np.zeros(len(batch), dtype=bool)
+            goes_on[1:] = settled[1:] & settled[:-1] & (doc[1:] == doc[:-1]) & (start[1:] == start[:-1] + windows[:-1])
+            begin = np.flatnonzero(~goes_on)
+            if len(begin):
+                yield pa.RecordBatch.from_arrays(
+                    [*(pa.array(c[begin]) for c in (doc, start)), pa.array(np.add.reduceat(windows, begin), pa.int32()),
+                     *(pa.array(c[begin]) for c in (anchor, digest, settled))],
+                    ["doc_id", "start", "windows", "anchor", "digest", "settled"])
+
+    return run
+
+
 def covered_ranges(documents: DataFrame, unit: Unit, compare: Callable[[pa.Table], tuple[np.ndarray, ...]],
                    lower_only: bool) -> DataFrame:
     """Symbols of each text that repeated windows cover: doc_id and an array of ranges ``spans``.
@@ -140,13 +168,19 @@ def covered_ranges(documents: DataFrame, unit: Unit, compare: Callable[[pa.Table
         F.count("*").alias("_runs"), F.min("doc_id").alias("lowest"), F.max("doc_id").alias("_highest"),
         (F.min("digest") == F.max("digest")).alias("alike"), (F.count("*") > CROWD).alias("crowded"),
         F.min_by("digest", "doc_id").alias("first"))
-        .where("lowest < _highest" if lower_only else "_runs > 1").select("anchor", "lowest", "first", "alike", "crowded"))
-    live = written(runs.join(anchors, "anchor"))  # both sides come from tables, so that Spark can split common anchors
+        .where("lowest < _highest" if lower_only else "_runs > 1"))
+    # An anchor with a share of all runs is one of COMMON at most, so these fit into every task.
+    common = anchors.where(F.col("_runs") * COMMON > runs.count())
+    common = (common if lower_only else common.where("alike")).select("anchor", "lowest", "first").toArrow()
+    schema = "doc_id long, start int, windows int, anchor long, digest long, settled boolean"
+    runs = written(runs.mapInArrow(_settled(common, not lower_only), schema)) if len(common) else runs.withColumn("settled", F.lit(False))
+    anchors = anchors.select("anchor", "lowest", "first", "alike", "crowded")
+    live = written(runs.where("not settled").join(anchors, "anchor"))  # both sides come from tables, so that Spark can split common anchors
     reach = F.lit(unit.width - 1)
     repeated = F.col("doc_id") > F.col("lowest") if lower_only else F.lit(True)
     settled = F.col("alike") | (F.col("digest") == F.col("first")) if lower_only else F.col("alike")
-    plain = live.where(settled).where(repeated).select("doc_id", F.array(F.struct(
-        "start", (F.col("start") + F.col("windows") + reach).alias("stop"))).alias("spans"))
+    plain = live.where(settled).where(repeated).select("doc_id", "start", "windows").union(runs.where("settled").select("doc_id", "start", "windows"))
+    plain = plain.select("doc_id", F.array(F.struct("start", (F.col("start") + F.col("windows") + reach).alias("stop"))).alias("spans"))
 
     mixed = live.where("not alike").drop("lowest")
     open_runs = live.where(~settled).where(repeated).drop("lowest")

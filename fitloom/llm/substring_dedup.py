@@ -44,14 +44,15 @@ def remove_repeated_passages(documents: DataFrame, width: int = 50, carry: Seque
 
     Windows are judged on the given texts, not on what is left of them. Words are
     kept unchanged. Returns ``doc_id``, ``n_words``, ``n_removed``, ``n_spans`` and
-    ``kept``, the words that are left, joined by one space; the columns named in
-    ``carry`` come along unchanged.
+    ``kept``, the words that are left, joined by one space. The columns named in
+    ``carry`` come along unchanged in the struct ``carried``, so that any name will do.
 
     A null or empty text has no words. Texts shorter than ``width`` words are kept
     whole. Documents need distinct ids; rows without an id are left out.
     """
     unit = Unit(words=True, width=width, gram=max(1, width // 6))
-    given = documents.where("doc_id is not null").select(*dict.fromkeys(["doc_id", "text", *carry]))
-    ranges = covered_ranges(given, unit, _lowest_owner(width), lower_only=True)
-    return (cut_out(given, ranges, unit, list(carry)).withColumn("kept", F.col("kept").cast("string"))
+    carried = [F.struct(*carry).alias("carried")] if carry else []
+    given = documents.where("doc_id is not null").select("doc_id", "text", *carried)
+    ranges = covered_ranges(given.select("doc_id", "text"), unit, _lowest_owner(width), lower_only=True)
+    return (cut_out(given, ranges, unit, ["carried"] if carry else []).withColumn("kept", F.col("kept").cast("string"))
             .withColumnRenamed("n_symbols", "n_words"))

@@ -196,3 +196,31 @@ def test_pipeline_stages_keep_the_columns(spark, request, folder):
         assert kept.select("doc_id").exceptAll(before.select("doc_id").union(before.select("doc_id")).union(before.select("doc_id"))).count() == 0
     packed = corpus_pipeline.run(spark, folder)
     assert 0.5 * documents.count() < packed.select("doc_id").distinct().count() < documents.count()
+
+
+def test_pipeline_stages_take_columns_named_like_their_own(spark, small):
+    names = ["spans", "kept", "n_removed", "copies", "carried", "row", "runs", "digest", "score", "size", "class_id", "target"]
+    kept = spark.read.parquet(f"{small}/documents.parquet").withColumns({n: F.lit(n) for n in names})
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, kept, small)
+        assert kept.columns[-len(names):] == names and kept.count() == kept.where("spans = 'spans' and target = 'target'").count() > 50
+    assert corpus_pipeline.pack_sequences(spark, kept, small).count() > 50
+
+
+@pytest.mark.parametrize(("query", "columns"), [
+    (queries.near_duplicate_classes, "doc_id bigint, class_id bigint, text_id bigint, n_links bigint"),
+    (queries.packed_sequences, None),
+    (queries.passages_removed, "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string"),
+    (queries.document_quality, "doc_id bigint, held_out boolean, score double, predicted int"),
+    (queries.embedding_neighbours, "query_id bigint, rank int, vec_id bigint, score double"),
+    (queries.balanced_shards, "doc_id bigint, size bigint, text_crc32 bigint, law string, shard int, slot bigint, grown_shard int"),
+    (queries.repeated_bytes_removed, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"),
+    (queries.embedding_products, "query_id bigint, rank int, vec_id bigint, score bigint"),
+    (queries.source_mix, "doc_id bigint, size bigint, source_size bigint, target double, taken bigint"),
+    (queries.archived_pages, "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint"),
+])
+def test_queries_return_their_columns(spark, small, query, columns):
+    found = query(spark, small)
+    names = ", ".join(f"{name} {kind}" for name, kind in found.dtypes)
+    assert columns is None or names.startswith(columns)
+    assert found.count() > 0

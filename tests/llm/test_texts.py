@@ -81,7 +81,7 @@ def test_passages_go_where_an_earlier_document_has_them(documents, monkeypatch,
     for i, own in words.items():
         gone = {k for j in range(len(own) - 49) if first[tuple(own[j:j + 50])] < i for k in range(j, j + 50)}
         assert got[i].kept == " ".join(w for k, w in enumerate(own) if k not in gone)
-        assert (got[i].n_words, got[i].n_removed, got[i].key) == (len(own), len(gone), "k")
+        assert (got[i].n_words, got[i].n_removed, got[i].carried.key) == (len(own), len(gone), "k")
         removed += len(gone)
     assert removed > 1_000
 
