@@ -31,17 +31,17 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; documents without any keep their text as it is."""
-    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    found = remove_repeated_passages(docs, carry=[*others, "text"])
-    text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
-    return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    found = remove_repeated_passages(docs, carry=docs.columns)
+    text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("carried.text"))
+    own = {"text": text, "n_chars": F.length(text).cast("long")}
+    return found.select(*[own.get(c, F.col("carried")[c]).alias(c) for c in docs.columns])
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until each source has its share of the words."""
     copies = mix_sources(docs, SOURCE_WEIGHTS).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    return (docs.join(copies, "doc_id").withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
-            .select(docs.columns))
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(copies, "doc_id")
+    return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
