@@ -164,17 +164,16 @@ def covered_ranges(documents: DataFrame, unit: Unit, compare: Callable[[pa.Table
     """
     runs = written(documents.select("doc_id", "text").mapInArrow(
         _runs_of(unit), "doc_id long, start int, windows int, anchor long, digest long"))
-    anchors = written(runs.groupBy("anchor").agg(
-        F.count("*").alias("_runs"), F.min("doc_id").alias("lowest"), F.max("doc_id").alias("_highest"),
-        (F.min("digest") == F.max("digest")).alias("alike"), (F.count("*") > CROWD).alias("crowded"),
-        F.min_by("digest", "doc_id").alias("first"))
-        .where("lowest < _highest" if lower_only else "_runs > 1"))
+    anchors = runs.groupBy("anchor").agg(
+        F.count("*").alias("found"), F.min("doc_id").alias("lowest"), F.max("doc_id").alias("_highest"),
+        (F.min("digest") == F.max("digest")).alias("alike"), F.min_by("digest", "doc_id").alias("first"))
+    anchors = written(anchors.where("lowest < _highest" if lower_only else "found > 1").drop("_highest"))
     # An anchor with a share of all runs is one of COMMON at most, so these fit into every task.
-    common = anchors.where(F.col("_runs") * COMMON > runs.count())
+    common = anchors.where(F.col("found") * COMMON > runs.count())
     common = (common if lower_only else common.where("alike")).select("anchor", "lowest", "first").toArrow()
     schema = "doc_id long, start int, windows int, anchor long, digest long, settled boolean"
-    runs = written(runs.mapInArrow(_settled(common, not lower_only), schema)) if len(common) else runs.withColumn("settled", F.lit(False))
-    anchors = anchors.select("anchor", "lowest", "first", "alike", "crowded")
+    runs = runs.mapInArrow(_settled(common, not lower_only), schema) if len(common) else runs.withColumn("settled", F.lit(False))
+    anchors = anchors.withColumn("crowded", F.col("found") > CROWD).drop("found")
     live = written(runs.where("not settled").join(anchors, "anchor"))  # both sides come from tables, so that Spark can split common anchors
     reach = F.lit(unit.width - 1)
     repeated = F.col("doc_id") > F.col("lowest") if lower_only else F.lit(True)
