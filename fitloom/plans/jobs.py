@@ -42,13 +42,13 @@ from fitloom.sources.storage import fresh_folder, stable_folder
 REPAIRED = ("how_tall_in_meters", "body_mass_index", "z4")
 
 
-def _digest(tables_dir: str) -> str:
+def tables_digest(tables_dir: str) -> str:
     return hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
 
 
 def models_home(spark: SparkSession, tables_dir: str) -> str:
     """Shared folder holding the pipelines saved by the experiments on ``tables_dir``."""
-    return stable_folder(spark, "models", _digest(tables_dir))
+    return stable_folder(spark, "models", tables_digest(tables_dir))
 
 
 def _kernel_with_mean(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -206,7 +206,7 @@ def formula_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encoders_path(spark: SparkSession, tables_dir: str, table: str) -> str:
     """Shared folder in which the encoders fitted on a table of ``tables_dir`` are kept."""
-    return stable_folder(spark, "encoders", _digest(tables_dir), table)
+    return stable_folder(spark, "encoders", tables_digest(tables_dir), table)
 
 
 READING_ROLES = Roles("reading_id", "class", True,
@@ -598,6 +598,48 @@ def benchmark_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_benchmark_suite(spark, tables, fresh_folder(spark, "reports", "suite"))
 
 
+def binary_score_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact score AUC of the binary experiments' models, per dataset, model and split.
+
+    The models and split are those of the collision and mass experiments; the
+    score is the model's continuous output for indexed class 1.0 (probability
+    for logistic regression, margin for the SVM), so this is the ranking
+    quality that the hard-prediction AUC hides.
+    """
+    rows = []
+    for dataset in ("collider", "mass"):
+        task = TASKS[dataset]
+        raw = read_table(spark, tables_dir, task.table)
+        enc, data, fitted = X.fit_indexed(spark, task, raw, TASK_MODELS[dataset])
+        try:
+            for name, fm in fitted.items():
+                vector = PROBABILITY if name == "logistic_regression" else RAW
+                pred = fm.model.transform(data).withColumn(
+                    "_score", vector_to_array(vector).getItem(1))
+                for split in ("train", "test"):
+                    auc = M.auc_scores(pred.where(F.col("split") == split), LABEL, "_score")
+                    rows.append((dataset, name, split, "auc", auc))
+        finally:
+            data.unpersist()
+    return spark.createDataFrame(rows, X.REPORT_SCHEMA)
+
+
+def wearable_class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and share of each activity class in each side of the 70/30 readings split.
+
+    Read beside the experiment's accuracy: a classifier is only useful above
+    the largest class share of the split it is scored on.
+    """
+    task = TASKS["wearable"]
+    usable = task.usable(read_table(spark, tables_dir, task.table)).select(task.key, task.label)
+    counts = (S.split_fraction(usable, task.key, 0.7, 42)
+              .groupBy("split", F.col(task.label).alias("class"))
+              .agg(F.count(F.lit(1)).alias("rows")))
+    totals = counts.groupBy("split").agg(F.sum("rows").alias("_total"))
+    return (counts.join(totals, "split")
+            .select("split", "class", "rows", (F.col("rows") / F.col("_total")).alias("share")))
+
+
 # --------------------------------------------------------------------------- tables of any kind
 
 
@@ -777,240 +819,7 @@ def model_save(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def metrics_report(spark: SparkSession, tables_dir: str, run_id: str = "kernel-runtime") -> DataFrame:
     """The kernel experiment's scores appended to the report folder under ``run_id``."""
-    folder = stable_folder(spark, "runs", _digest(tables_dir))
+    folder = stable_folder(spark, "runs", tables_digest(tables_dir))
     report = kernel_runtime_experiment(spark, tables_dir)
     table = reports.append_run(report, folder, run_id)
     return table.where(F.col("run_id") == run_id)
-
-
-# --------------------------------------------------------------------------- SQL statements
-#
-# SQL that states what a job returns, over the tables registered as views
-# under their names. It is written for DuckDB (``md5``, ``regexp_full_match``,
-# list lambdas) and used to test the jobs above.
-
-_SETTINGS = ", ".join(KERNEL_SETTINGS)
-_RUN_MEAN = "(run1_ms + run2_ms + run3_ms + run4_ms) / 4"
-
-
-def _parse_sql(text: str) -> str:
-    t = f"regexp_replace({text}, '^\\s+|\\s+$', '', 'g')"
-    return (f"CASE WHEN regexp_full_match({t}, "
-            f"'[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN CAST({t} AS DOUBLE) "
-            f"WHEN {t} = 'NaN' THEN CAST('NaN' AS DOUBLE) "
-            f"WHEN {t} IN ('Infinity', '+Infinity') THEN CAST('Infinity' AS DOUBLE) "
-            f"WHEN {t} = '-Infinity' THEN CAST('-Infinity' AS DOUBLE) END")
-
-
-def _repair_sql(column: str) -> str:
-    return _parse_sql(f"replace({column}, ',', '.')")
-
-
-KERNEL_SETTINGS_SQL = f"SELECT config_id, {_SETTINGS} FROM kernel_runs"
-
-MASS_TEST_UNLABELLED_SQL = ("SELECT event_id, " + ", ".join(f"f{i}" for i in range(27))
-                            + ", mass FROM mass_test")
-
-READING_LABELS_SQL = "SELECT reading_id, class FROM wearable_readings"
-
-KERNEL_SETTINGS_WITH_AVERAGE_SQL = (f"SELECT config_id, {_SETTINGS}, {_RUN_MEAN} AS average "
-                                    "FROM kernel_runs")
-
-KERNEL_RUN_MEAN_SQL = f"SELECT config_id, {_RUN_MEAN} AS run_mean FROM kernel_runs"
-
-READING_DECIMAL_POINTS_SQL = ("SELECT reading_id, " + ", ".join(
-    f"replace({c}, ',', '.') AS {c}" for c in REPAIRED) + " FROM wearable_readings")
-
-READING_NUMBERS_SQL = ("SELECT reading_id, " + ", ".join(
-    f"{_repair_sql(c)} AS {c}" for c in REPAIRED) + " FROM wearable_readings")
-
-READING_USABLE_Z4_SQL = f"""
-SELECT reading_id, z4 FROM (SELECT reading_id, {_repair_sql('z4')} AS z4 FROM wearable_readings)
-WHERE z4 IS NOT NULL AND NOT isnan(z4)
-"""
-
-REPAIRED_READINGS_SQL = "SELECT * FROM (SELECT " + ", ".join(
-    f"{_repair_sql(f.name)} AS {f.name}" if f.name in REPAIRED else f.name
-    for f in SCHEMAS["wearable_readings"].fields) + \
-    " FROM wearable_readings) WHERE z4 IS NOT NULL AND NOT isnan(z4)"
-
-TERRAIN_INFORMATIVE_COLUMNS_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{c}' AS \"column\", count(DISTINCT {c}) > 1 AS kept FROM terrain_cells"
-    for c in SCHEMAS["terrain_cells"].fieldNames() if c not in ("cell_id", "_c54"))
-
-CLASS_FREQUENCY_INDEX_SQL = """
-SELECT class, CAST(row_number() OVER (ORDER BY count(*) DESC, class) - 1 AS DOUBLE) AS label_index,
-       count(*) AS rows
-FROM wearable_readings WHERE class IS NOT NULL GROUP BY class
-"""
-
-CATEGORY_FREQUENCY_INDEX_SQL = "\nUNION ALL\n".join(f"""
-SELECT '{c}' AS "column", {c} AS value,
-       CAST(row_number() OVER (ORDER BY count(*) DESC, {c}) - 1 AS DOUBLE) AS category_index,
-       count(*) AS rows
-FROM wearable_readings WHERE {c} IS NOT NULL GROUP BY {c}""" for c in ("user", "gender"))
-
-GENDER_INDICATORS_SQL = """
-WITH levels AS (
-  SELECT gender, row_number() OVER (ORDER BY count(*) DESC, gender) - 1 AS idx,
-         count(*) OVER () AS k
-  FROM wearable_readings WHERE gender IS NOT NULL GROUP BY gender)
-SELECT r.reading_id, r.gender,
-       list_transform(range(l.k - 1), lambda i: CASE WHEN i = l.idx THEN 1.0::DOUBLE
-                                                     ELSE 0.0::DOUBLE END) AS gender_vec
-FROM wearable_readings r JOIN levels l ON r.gender = l.gender
-"""
-
-KERNEL_SETTING_VECTORS_SQL = ("SELECT config_id, [" + ", ".join(
-    f"CAST({c} AS DOUBLE)" for c in KERNEL_SETTINGS) + "] AS features FROM kernel_runs")
-
-_USABLE_READINGS = " AND ".join(
-    [f'"{c}" IS NOT NULL' for c in ("class", "user", "gender", "age", "weight",
-                                  "x1", "y1", "z1", "x2", "y2", "z2", "x3", "y3", "z3",
-                                  "x4", "y4")]
-    + [f"{_repair_sql(c)} IS NOT NULL AND NOT isnan({_repair_sql(c)})" for c in REPAIRED])
-
-READING_FEATURE_WIDTH_SQL = f"""
-SELECT CAST(16 + count(DISTINCT "user") - 1 + count(DISTINCT gender) - 1 AS INTEGER) AS width
-FROM wearable_readings WHERE {_USABLE_READINGS}
-"""
-
-READING_FRACTION_SPLIT_SQL = f"""
-SELECT reading_id,
-       CASE WHEN ('0x' || substr(md5('42:' || reading_id), 1, 8))::BIGINT < {int(0.7 * 2 ** 32)}
-            THEN 'train' ELSE 'test' END AS split
-FROM wearable_readings
-"""
-
-SONG_EXACT_SPLIT_SQL = """
-WITH numbered AS (
-  SELECT song_id, row_number() OVER (PARTITION BY song_id) - 1 AS occ FROM song_features),
-hashed AS (
-  SELECT song_id, occ,
-         ('0x' || substr(md5('123:' || song_id || ':' || occ), 1, 15))::BIGINT AS h
-  FROM numbered),
-ranked AS (
-  SELECT song_id, row_number() OVER (ORDER BY h, song_id, occ) AS rn, count(*) OVER () AS n
-  FROM hashed)
-SELECT song_id, CASE WHEN rn <= (n * 4) // 5 THEN 'train' ELSE 'test' END AS split FROM ranked
-"""
-
-MASS_SUPPLIED_SPLIT_SQL = """
-SELECT event_id, label, 'train' AS split FROM mass_train
-UNION ALL
-SELECT event_id, label, 'test' AS split FROM mass_test
-"""
-
-TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM {t}" for t in SCHEMAS)
-
-KERNEL_RUNS_SQL = "SELECT * FROM kernel_runs"
-
-
-def binary_score_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exact score AUC of the binary experiments' models, per dataset, model and split.
-
-    The models and split are those of the collision and mass experiments; the
-    score is the model's continuous output for indexed class 1.0 (probability
-    for logistic regression, margin for the SVM), so this is the ranking
-    quality that the hard-prediction AUC hides.
-    """
-    rows = []
-    for dataset in ("collider", "mass"):
-        task = TASKS[dataset]
-        raw = read_table(spark, tables_dir, task.table)
-        enc, data, fitted = X.fit_indexed(spark, task, raw, TASK_MODELS[dataset])
-        try:
-            for name, fm in fitted.items():
-                vector = PROBABILITY if name == "logistic_regression" else RAW
-                pred = fm.model.transform(data).withColumn(
-                    "_score", vector_to_array(vector).getItem(1))
-                for split in ("train", "test"):
-                    auc = M.auc_scores(pred.where(F.col("split") == split), LABEL, "_score")
-                    rows.append((dataset, name, split, "auc", auc))
-        finally:
-            data.unpersist()
-    return spark.createDataFrame(rows, X.REPORT_SCHEMA)
-
-
-
-_NUMERIC_READINGS = ", ".join(
-    f"{_repair_sql(c)} AS {c}" if c in REPAIRED else f"CAST({c} AS DOUBLE) AS {c}"
-    for c in ("age", "how_tall_in_meters", "weight", "body_mass_index", "x1", "y1", "z1",
-              "x2", "y2", "z2", "x3", "y3", "z3", "x4", "y4", "z4"))
-
-
-def _indicators(index: str, count: str) -> str:
-    return (f"list_transform(range({count} - 1), lambda i: CASE WHEN i = {index} "
-            f"THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END)")
-
-
-ENCODED_READINGS_SPLIT_SQL = f"""
-WITH u AS (
-  SELECT reading_id, class, "user", gender, {_NUMERIC_READINGS}
-  FROM wearable_readings WHERE {_USABLE_READINGS}),
-lab AS (SELECT class, row_number() OVER (ORDER BY count(*) DESC, class) - 1 AS li
-        FROM u GROUP BY class),
-usr AS (SELECT "user", row_number() OVER (ORDER BY count(*) DESC, "user") - 1 AS ui,
-               count(*) OVER () AS uk FROM u GROUP BY "user"),
-gen AS (SELECT gender, row_number() OVER (ORDER BY count(*) DESC, gender) - 1 AS gi,
-               count(*) OVER () AS gk FROM u GROUP BY gender)
-SELECT u.reading_id, CAST(lab.li AS DOUBLE) AS label,
-       [age, how_tall_in_meters, weight, body_mass_index, x1, y1, z1, x2, y2, z2,
-        x3, y3, z3, x4, y4, z4] || {_indicators('ui', 'uk')} || {_indicators('gi', 'gk')}
-       AS features,
-       CASE WHEN ('0x' || substr(md5('42:' || u.reading_id), 1, 8))::BIGINT < {int(0.7 * 2 ** 32)}
-            THEN 'train' ELSE 'test' END AS split
-FROM u JOIN lab ON u.class = lab.class JOIN usr ON u."user" = usr."user"
-       JOIN gen ON u.gender = gen.gender
-"""
-
-
-_FORMULA_TERMS = [f.name for f in SCHEMAS["wearable_readings"].fields
-                  if f.name not in ("reading_id", "class", "recorded_at")]
-_FORMULA_TEXT = [f.name for f in SCHEMAS["wearable_readings"].fields
-                 if f.name in _FORMULA_TERMS and f.dataType.simpleString() == "string"]
-
-
-def _formula_block(c: str) -> str:
-    return "[CAST(u.{0} AS DOUBLE)]".format(c) if c not in _FORMULA_TEXT else \
-        _indicators(f"l_{c}.i", f"l_{c}.k")
-
-
-FORMULA_ENCODED_READINGS_SQL = "WITH u AS (SELECT * FROM wearable_readings WHERE " + \
-    " AND ".join(f'"{c}" IS NOT NULL' for c in ["class", *_FORMULA_TERMS]) + "),\n" + \
-    "lab AS (SELECT class, row_number() OVER (ORDER BY count(*) DESC, class) - 1 AS li " \
-    "FROM u GROUP BY class),\n" + ",\n".join(
-        f'l_{c} AS (SELECT "{c}" AS v, row_number() OVER (ORDER BY count(*) DESC, "{c}") - 1 '
-        f'AS i, count(*) OVER () AS k FROM u GROUP BY "{c}")' for c in _FORMULA_TEXT) + \
-    "\nSELECT u.reading_id, CAST(lab.li AS DOUBLE) AS label, " + \
-    " || ".join(_formula_block(c) for c in _FORMULA_TERMS) + " AS features\n" + \
-    "FROM u JOIN lab ON u.class = lab.class " + " ".join(
-        f'JOIN l_{c} ON u."{c}" = l_{c}.v' for c in _FORMULA_TEXT)
-
-
-def wearable_class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows and share of each activity class in each side of the 70/30 readings split.
-
-    Read beside the experiment's accuracy: a classifier is only useful above
-    the largest class share of the split it is scored on.
-    """
-    task = TASKS["wearable"]
-    usable = task.usable(read_table(spark, tables_dir, task.table)).select(task.key, task.label)
-    counts = (S.split_fraction(usable, task.key, 0.7, 42)
-              .groupBy("split", F.col(task.label).alias("class"))
-              .agg(F.count(F.lit(1)).alias("rows")))
-    totals = counts.groupBy("split").agg(F.sum("rows").alias("_total"))
-    return (counts.join(totals, "split")
-            .select("split", "class", "rows", (F.col("rows") / F.col("_total")).alias("share")))
-
-
-WEARABLE_CLASS_BALANCE_SQL = f"""
-WITH u AS (
-  SELECT reading_id, class,
-         CASE WHEN ('0x' || substr(md5('42:' || reading_id), 1, 8))::BIGINT < {int(0.7 * 2 ** 32)}
-              THEN 'train' ELSE 'test' END AS split
-  FROM wearable_readings WHERE {_USABLE_READINGS}),
-c AS (SELECT split, class, count(*) AS rows FROM u GROUP BY split, class)
-SELECT split, class, rows, rows / sum(rows) OVER (PARTITION BY split) AS share FROM c
-"""

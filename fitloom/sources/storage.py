@@ -37,6 +37,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """The table, computed once, written to a new shared folder and read back."""
+    path = fresh_folder(df.sparkSession, "tables")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def fresh_folder(spark: SparkSession, *parts: str) -> str:
     """A new, unused folder path below the shared root (not created here)."""
     return "/".join([shared_root(spark), "fitloom", *parts, uuid.uuid4().hex])

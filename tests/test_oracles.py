@@ -5,32 +5,33 @@ from __future__ import annotations
 import pytest
 
 from fitloom.plans import jobs as J
+from fitloom.plans import statements as S
 from comparing import assert_matches_sql
 
 CASES = [
-    (J.select_by_position, J.KERNEL_SETTINGS_SQL),
-    (J.drop_by_name, J.MASS_TEST_UNLABELLED_SQL),
-    (J.select_by_name, J.READING_LABELS_SQL),
-    (J.drop_by_position, J.KERNEL_SETTINGS_WITH_AVERAGE_SQL),
-    (J.row_mean_job, J.KERNEL_RUN_MEAN_SQL),
-    (J.decimal_comma_job, J.READING_DECIMAL_POINTS_SQL),
-    (J.cast_double, J.READING_NUMBERS_SQL),
-    (J.drop_missing, J.READING_USABLE_Z4_SQL),
-    (J.wearable_repair, J.REPAIRED_READINGS_SQL),
-    (J.drop_constant_columns, J.TERRAIN_INFORMATIVE_COLUMNS_SQL),
-    (J.index_label, J.CLASS_FREQUENCY_INDEX_SQL),
-    (J.index_categories, J.CATEGORY_FREQUENCY_INDEX_SQL),
-    (J.one_hot, J.GENDER_INDICATORS_SQL),
-    (J.assemble_features, J.KERNEL_SETTING_VECTORS_SQL),
-    (J.feature_width, J.READING_FEATURE_WIDTH_SQL),
-    (J.split_fraction, J.READING_FRACTION_SPLIT_SQL),
-    (J.split_exact, J.SONG_EXACT_SPLIT_SQL),
-    (J.split_predefined, J.MASS_SUPPLIED_SPLIT_SQL),
-    (J.row_count, J.TABLE_ROW_COUNTS_SQL),
-    (J.register_table, J.KERNEL_RUNS_SQL),
-    (J.prepare, J.ENCODED_READINGS_SPLIT_SQL),
-    (J.formula_features, J.FORMULA_ENCODED_READINGS_SQL),
-    (J.wearable_class_balance, J.WEARABLE_CLASS_BALANCE_SQL),
+    (J.select_by_position, S.KERNEL_SETTINGS_SQL),
+    (J.drop_by_name, S.MASS_TEST_UNLABELLED_SQL),
+    (J.select_by_name, S.READING_LABELS_SQL),
+    (J.drop_by_position, S.KERNEL_SETTINGS_WITH_AVERAGE_SQL),
+    (J.row_mean_job, S.KERNEL_RUN_MEAN_SQL),
+    (J.decimal_comma_job, S.READING_DECIMAL_POINTS_SQL),
+    (J.cast_double, S.READING_NUMBERS_SQL),
+    (J.drop_missing, S.READING_USABLE_Z4_SQL),
+    (J.wearable_repair, S.REPAIRED_READINGS_SQL),
+    (J.drop_constant_columns, S.TERRAIN_INFORMATIVE_COLUMNS_SQL),
+    (J.index_label, S.CLASS_FREQUENCY_INDEX_SQL),
+    (J.index_categories, S.CATEGORY_FREQUENCY_INDEX_SQL),
+    (J.one_hot, S.GENDER_INDICATORS_SQL),
+    (J.assemble_features, S.KERNEL_SETTING_VECTORS_SQL),
+    (J.feature_width, S.READING_FEATURE_WIDTH_SQL),
+    (J.split_fraction, S.READING_FRACTION_SPLIT_SQL),
+    (J.split_exact, S.SONG_EXACT_SPLIT_SQL),
+    (J.split_predefined, S.MASS_SUPPLIED_SPLIT_SQL),
+    (J.row_count, S.TABLE_ROW_COUNTS_SQL),
+    (J.register_table, S.KERNEL_RUNS_SQL),
+    (J.prepare, S.ENCODED_READINGS_SPLIT_SQL),
+    (J.formula_features, S.FORMULA_ENCODED_READINGS_SQL),
+    (J.wearable_class_balance, S.WEARABLE_CLASS_BALANCE_SQL),
 ]
 
 
