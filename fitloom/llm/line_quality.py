@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from fitloom.llm.texts import Stretches, find_words, row_bytes, shingles, slices
+from fitloom.llm.texts import Stretches, find_words, row_bytes, shingles, slices, spread
 
 
 def _kind_of_byte() -> np.ndarray:
@@ -164,8 +164,8 @@ def fit_chain(features: np.ndarray, length: np.ndarray, rows: np.ndarray, labels
     return model
 
 
-def fit_quality(documents: DataFrame, labels: DataFrame, sample: int = 4_000) -> LineModel:
-    """Fit the chain on at most ``sample`` labelled documents.
+def fit_quality(documents: DataFrame, labels: DataFrame, sample: int = 4_000, lines: int = 1_000) -> LineModel:
+    """Fit the chain on at most ``sample`` labelled documents, and at most ``lines`` lines in a row of each.
 
     ``labels`` has doc_id and label (0 or 1). The documents with the smallest hashes
     of their ids are taken, so reruns agree. Only features of their lines reach the
@@ -178,10 +178,13 @@ def fit_quality(documents: DataFrame, labels: DataFrame, sample: int = 4_000) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for b in batches for p in slices(b, "text")):
             features, length, rows = line_features(*row_bytes(part.column("text")))
-            lines = np.column_stack([features, length])
+            count = np.diff(rows)
+            begin = rows[:-1] + part.column("doc_id").to_numpy() % np.maximum(count - lines + 1, 1)
+            count = np.minimum(count, lines)
+            taken = np.column_stack([features, length])[spread(begin, begin + count)]
             yield pa.RecordBatch.from_arrays([
                 part.column("doc_id"), part.column("label"),
-                pa.ListArray.from_arrays(pa.array(rows * (N_FEATURES + 1), pa.int32()), pa.array(lines.ravel()))],
+                pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(count)]) * (N_FEATURES + 1), pa.int32()), pa.array(taken.ravel()))],
                 ["doc_id", "label", "lines"])
 
     found = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
@@ -189,9 +192,9 @@ def fit_quality(documents: DataFrame, labels: DataFrame, sample: int = 4_000) ->
     if not len(found):
         return LineModel(np.zeros(N_FEATURES), np.ones(N_FEATURES), np.zeros(3 * N_FEATURES + 1), np.zeros((2, 2)))
     held = found.column("lines").combine_chunks()
-    lines = held.flatten().to_numpy().reshape(-1, N_FEATURES + 1)
+    values = held.flatten().to_numpy().reshape(-1, N_FEATURES + 1)
     rows = np.concatenate([[0], np.cumsum(held.value_lengths().to_numpy())]) // (N_FEATURES + 1)
-    return fit_chain(lines[:, :-1], lines[:, -1], rows, found["label"].to_numpy())
+    return fit_chain(values[:, :-1], values[:, -1], rows, found["label"].to_numpy())
 
 
 def score_quality(documents: DataFrame, model: LineModel) -> DataFrame:

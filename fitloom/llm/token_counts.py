@@ -20,6 +20,8 @@ from fitloom.llm.texts import Stretches, find_words, row_bytes, slices, spread
 
 SPACE = "▁".encode()
 SLICE = 1 << 22
+LONG_WORD = 2_000
+STRIDE = 1 << 18
 
 
 @dataclass
@@ -63,10 +65,46 @@ def read_pieces(model_file: str) -> Pieces:
     return Pieces({model.id_to_piece(i).encode(): float(s) for i, s in zip(kept, scores, strict=True)})
 
 
+def count_in_long_word(stretch: Stretches, begin: int, end: int, pieces: Pieces) -> int:
+    """Tokens of one word on its own: pieces are looked up at a stride of places at once, then followed byte by byte."""
+    reach = int(pieces.lengths[0])
+    score, tokens = [0.0], [0]  # of every beginning of the word, back to the longest piece
+    for low in range(begin, end, STRIDE):
+        high = min(low + STRIDE, end)
+        ends = np.arange(low + 1, high + 1)
+        found = []
+        for length in pieces.lengths:
+            whole = ends[ends - length >= begin]
+            at, own = pieces.look_up(stretch(whole - length, whole))
+            found.append((whole[at], np.full(len(at), length), own))
+        at, length, own = map(np.concatenate, zip(*found, strict=True))
+        order = np.argsort(at, kind="stable")  # of one end, the longest piece comes first
+        before = len(score) - 1 - (low - begin)
+        last = low
+        for place, size, value in zip(at[order].tolist(), length[order].tolist(), own[order].tolist(), strict=True):
+            start = place - size - begin + before
+            total = score[start] + value
+            if place != last:
+                score.append(total)
+                tokens.append(tokens[start] + 1)
+                last = place
+            elif total > score[-1]:
+                score[-1], tokens[-1] = total, tokens[start] + 1
+        score, tokens = score[-reach - 1:], tokens[-reach - 1:]
+    return tokens[-1]
+
+
 def count_tokens(data: np.ndarray, offsets: np.ndarray, pieces: Pieces) -> np.ndarray:
-    """Tokens in the most probable cut of each word; of equal cuts, the one with the longest last pieces."""
+    """Tokens in the most probable cut of each word; of equal cuts, the one with the longest last pieces.
+
+    Words go byte by byte together, and a beginning that several share is scored once. A very
+    long word shares next to nothing and is counted on its own, with the same result.
+    """
     lengths = np.diff(offsets)
     stretch = Stretches(data)
+    long = np.flatnonzero(lengths > LONG_WORD)
+    alone = [count_in_long_word(stretch, int(offsets[i]), int(offsets[i + 1]), pieces) for i in long]
+    lengths = np.where(lengths > LONG_WORD, 0, lengths)
     words = np.argsort(-lengths, kind="stable")
     alive = np.searchsorted(-lengths[words], -np.arange(1, lengths.max(initial=0) + 1), "right")
     reach = int(pieces.lengths[0]) + 1
@@ -87,6 +125,7 @@ def count_tokens(data: np.ndarray, offsets: np.ndarray, pieces: Pieces) -> np.nd
         score[depth % reach, :n], tokens[depth % reach, :n] = best[node], count[node]
         ended = alive[depth] if depth < len(alive) else 0
         result[words[ended:n]] = tokens[depth % reach, ended:n]
+    result[long] = alone
     return result
 
 

@@ -224,3 +224,12 @@ def test_queries_return_their_columns(spark, small, query, columns):
     names = ", ".join(f"{name} {kind}" for name, kind in found.dtypes)
     assert columns is None or names.startswith(columns)
     assert found.count() > 0
+
+
+def test_one_very_long_document_does_not_hold_up_the_fit(spark, medium):
+    documents = spark.read.parquet(f"{medium}/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{medium}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
+    long = spark.createDataFrame([(-5, 1)], "doc_id long, label int")
+    more = documents.union(long.select("doc_id", F.repeat(F.lit("one more line of text\n"), 200_000).alias("text")))
+    model = fit_quality(more, labels.union(long))
+    assert score_quality(more.where("doc_id = -5"), model).first().n_lines == 200_000

@@ -12,6 +12,7 @@ import fitloom.llm.near_duplicates as near
 import fitloom.llm.repeats as repeats
 import fitloom.llm.suffix_dedup as suffix_dedup
 from fitloom.llm.substring_dedup import remove_repeated_passages
+from fitloom.llm import token_counts as token_counts_module
 from fitloom.llm.token_counts import SPACE, Pieces, token_counts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -115,7 +116,10 @@ def test_merged_transforms_find_repeats_of_small_shards(monkeypatch):
         assert suffix_dedup.repeated_suffixes(np.concatenate(strings), ends, width).tolist() == want
 
 
-def test_tokens_equal_the_best_cut_of_each_word(documents):
+@pytest.mark.parametrize("long", [2_000, 3])
+def test_tokens_equal_the_best_cut_of_each_word(documents, monkeypatch, long):
+    monkeypatch.setattr(token_counts_module, "LONG_WORD", long)
+    monkeypatch.setattr(token_counts_module, "STRIDE", 5 if long == 3 else 1 << 18)
     scores = {SPACE + b"w": -2.0, SPACE: -3.0, b"1": -1.5, b"12": -2.5, b"la": -1.0, SPACE + b"la": -1.2, b"aa": -1.9, b"a": -1.0,
               "é".encode(): -4.0, b"w": -3.0}
     pieces = Pieces(dict(scores))
@@ -141,3 +145,9 @@ def test_empty_tables_give_empty_results(nothing):
     for found in (near.near_duplicates(nothing), remove_repeated_passages(nothing), suffix_dedup.remove_repeated_strings(nothing),
                   token_counts(nothing, Pieces({b"a": -1.0}))):
         assert found.count() == 0
+
+
+def test_a_word_of_a_megabyte_is_counted(spark):
+    rows = spark.createDataFrame([(1, "ab" * 500_000), (2, "ab c")], "doc_id long, text string")
+    pieces = Pieces({b"ab": -1.0, b"abab": -1.5, SPACE: -1.0, SPACE + b"c": -1.0})
+    assert {r.doc_id: r.n_tokens for r in token_counts(rows, pieces).collect()} == {1: 250_001, 2: 3}
