@@ -51,8 +51,9 @@ def remove_repeated_passages(documents: DataFrame, width: int = 50, carry: Seque
     whole. Documents need distinct ids; rows without an id are left out.
     """
     unit = Unit(words=True, width=width, gram=max(1, width // 6))
-    carried = [F.struct(*carry).alias("carried")] if carry else []
-    given = documents.where("doc_id is not null").select("doc_id", "text", *carried)
+    rest = [c for c in carry if c not in ("doc_id", "text")]
+    given = documents.where("doc_id is not null").select("doc_id", "text", F.struct("doc_id", *rest).alias("carried"))
     ranges = covered_ranges(given.select("doc_id", "text"), unit, _lowest_owner(width), lower_only=True)
-    return (cut_out(given, ranges, unit, ["carried"] if carry else []).withColumn("kept", F.col("kept").cast("string"))
-            .withColumnRenamed("n_symbols", "n_words"))
+    found = cut_out(given, ranges, unit, ["carried", *["text"] * ("text" in carry)])  # the text travels once
+    carried = [F.struct(*[(F.col("text") if c == "text" else F.col("carried")[c]).alias(c) for c in carry]).alias("carried")] if carry else []
+    return found.select("doc_id", *carried, F.col("n_symbols").alias("n_words"), "n_removed", "n_spans", F.col("kept").cast("string").alias("kept"))
