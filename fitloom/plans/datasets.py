@@ -60,18 +60,18 @@ class Task:
         """The raw table with repaired columns replaced by their numbers, in place."""
         return raw.withColumns({c: repair_number(c) for c in self.repaired})
 
-    def clean(self, raw: DataFrame) -> DataFrame:
-        """Repair text numbers and derive the target; keep key, label and features."""
+    def clean(self, raw: DataFrame, *others: str) -> DataFrame:
+        """Repair text numbers and derive the target; keep key, label, features and the ``others`` named."""
         df = raw
         if self.repaired:
             df = df.withColumns({numeric_name(c): repair_number(c) for c in self.repaired})
         if self.runs:
             df = df.withColumn(self.label, row_mean(*self.runs))
-        return df.select(self.key, self.label, *self.features)
+        return df.select(self.key, self.label, *self.features, *others)
 
-    def usable(self, raw: DataFrame) -> DataFrame:
-        """Cleaned rows without a null or NaN label or feature."""
-        return drop_missing(self.clean(raw), [self.label, *self.features])
+    def usable(self, raw: DataFrame, *others: str) -> DataFrame:
+        """Cleaned rows without a null or NaN label or feature; the ``others`` named come along as they are."""
+        return drop_missing(self.clean(raw, *others), [self.label, *self.features])
 
     def usable_raw(self, raw: DataFrame) -> DataFrame:
         """The raw rows (all columns, unrepaired) with usable features, labelled or not."""

@@ -178,6 +178,17 @@ def _indexed_metrics(task: Task, model_name: str, pred: DataFrame) -> DataFrame:
     return metric_rows(agg, task.dataset, model_name, ["rmse", "r2"])
 
 
+def lay_out_indexed(task: Task, raw: DataFrame, fraction: float = 0.7,
+                    seed: int = 42) -> tuple[IndexerEncoding, DataFrame]:
+    """A task's encoding and its encoded rows with ``split``, persisted for the caller to release."""
+    enc, encoded, usable = encode_indexed(task, raw)
+    data = split_fraction(encoded.select(task.key, OCC, LABEL, FEATURES), task.key, fraction, seed)
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    data.count()  # materialize the laid out rows, then release the usable ones
+    usable.unpersist()
+    return enc, data
+
+
 def fit_indexed(spark: SparkSession, task: Task, raw: DataFrame, models: tuple[str, ...],
                 fraction: float = 0.7, seed: int = 42, settings: dict[str, dict] | None = None):
     """Encode, split by key hash, lay out, persist and fit each model on train.
@@ -186,11 +197,7 @@ def fit_indexed(spark: SparkSession, task: Task, raw: DataFrame, models: tuple[s
     {"numTrees": 50}}``. Returns (encoding, persisted data with ``split``, fitted models). The caller
     unpersists the data once its results are materialized.
     """
-    enc, encoded, usable = encode_indexed(task, raw)
-    data = split_fraction(encoded.select(task.key, OCC, LABEL, FEATURES), task.key, fraction, seed)
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    data.count()  # materialize the laid out rows, then release the usable ones
-    usable.unpersist()
+    enc, data = lay_out_indexed(task, raw, fraction, seed)
     train = data.where(F.col("split") == "train")
     fitted: dict[str, FittedModel] = {}
     for name in models:
