@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -86,6 +87,27 @@ def test_shards_are_contiguous_and_even(documents, nothing):
     assert shard_documents(nothing, 16).count() == 0
 
 
+def test_shards_equal_a_plain_walk_over_all_texts(spark):
+    """Made-up texts in groups of copies, one group larger than a shard."""
+    rng = np.random.default_rng(8)
+    texts = ["hot" * 10 if i % 4 == 0 else f"text {rng.integers(0, 900)} " * 3 for i in range(4_000)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(9)
+    key = {t: xxhash.xxh64(t, seed=42).intdigest() for t in set(texts)}
+    order = sorted(range(4_000), key=lambda i: (key[texts[i]] - (key[texts[i]] >> 63 << 64), i))
+    ends = np.cumsum([len(texts[i]) + 1 for i in order])
+    starts, share = ends - [len(texts[i]) + 1 for i in order], ends[-1] / 8
+    cuts = []
+    for cut in share * np.arange(1, 8):
+        own = [n for n, i in enumerate(order) if texts[i] == texts[order[np.searchsorted(ends, cut)]]]
+        low, high = starts[own[0]], ends[own[-1]]
+        cuts.append(cut if high - low > share / 20 else low if cut - low < high - cut else high)
+    want = {i: int(np.searchsorted(cuts, (starts[n] + ends[n]) / 2, side="right")) for n, i in enumerate(order)}
+    found = shard_documents(documents, 8).toPandas()
+    assert dict(zip(found.doc_id, found.shard)) == want
+    spread = found.groupby("text_crc32").shard.nunique()
+    assert (spread > 1).sum() == 1
+
+
 def test_mix_meets_the_targets(documents, nothing):
     rows = mix_sources(documents, [5.0, 2.0, 1.0]).join(documents.select("doc_id", "source"), "doc_id").toPandas()
     assert sorted(rows.doc_id) == list(range(900)) and rows.copies.between(0, 3).all()
@@ -108,6 +130,25 @@ def test_mix_meets_the_targets(documents, nothing):
     assert mix_sources(nothing, [1.0]).count() == 0
 
 
+def test_best_fit_equals_a_search_of_all_bins():
+    rng = np.random.default_rng(6)
+    for _ in range(200):
+        n = int(rng.integers(0, 40))
+        sizes = sorted(rng.integers(0, 21, n).tolist(), reverse=True)
+        sources, clusters = rng.integers(-1, 6, n).tolist(), rng.integers(-1, 9, n).tolist()
+        held, want = [], []
+        for piece in zip(sizes, sources, clusters):
+            fits = [(20 - sum(p[0] for p in own), at) for at, own in enumerate(held)
+                    if sum(p[0] for p in own) + piece[0] <= 20
+                    and not any(p[1] == piece[1] >= 0 or p[2] == piece[2] >= 0 for p in own)]
+            chosen = min(fits)[1] if fits else len(held)
+            if not fits:
+                held.append([])
+            want.append((chosen, sum(p[0] for p in held[chosen])))
+            held[chosen].append(piece)
+        assert list(zip(*best_fit(sizes, sources, clusters, 20))) == want
+
+
 def test_packing_is_best_fit_without_conflicts(documents, nothing):
     assert best_fit([6, 5, 4, 4, 1], [0, 1, 0, 2, -1], [-1, 3, -1, 3, -1], 10) == ([0, 1, 1, 0, 1], [0, 0, 5, 6, 9])
     rows = pack_documents(documents, 100).join(documents.select("doc_id", F.length("text").alias("n")), "doc_id").toPandas()
