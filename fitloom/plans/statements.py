@@ -245,3 +245,15 @@ SELECT p.reading_id, p."user", coalesce(p.gender, g.gender, e.gender) AS gender,
                              for c in ('gender', 'how_tall_in_meters', 'body_mass_index', *_SENSORS))}], lambda x: x IS NOT NULL) AS filled
 FROM p JOIN m ON m.who = p."user" LEFT JOIN g ON g.who = p."user", a, e
 """
+
+_TEXT_DIGESTS = ", ".join(f"""md5('{c}=' || "{c}")""" for c in ("user", "gender", "how_tall_in_meters", "body_mass_index", "z4"))
+
+HASHED_READINGS_SQL = f"""
+WITH h AS (SELECT reading_id, list_filter([{_TEXT_DIGESTS}], lambda x: x IS NOT NULL) AS digests FROM wearable_readings),
+t AS (SELECT reading_id, list_transform(digests, lambda x: CAST(('0x' || substr(x, 1, 8))::BIGINT % 1024 AS INT)) AS places,
+      list_transform(digests, lambda x: CAST(1 - 2 * (('0x' || substr(x, 9, 1))::BIGINT % 2) AS INT)) AS signs FROM h)
+SELECT reading_id, list_sort(list_distinct(places)) AS slots,
+       list_transform(list_sort(list_distinct(places)), lambda s: CAST(list_sum(list_transform(list_zip(places, signs),
+           lambda p: CASE WHEN p[1] = s THEN p[2] ELSE 0 END)) AS INT)) AS weights
+FROM t
+"""

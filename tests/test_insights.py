@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from comparing import assert_matches_sql
 from fitloom.operators.histories import latest_earlier
+from fitloom.operators.hashing import hashed_features
+from fitloom.operators.isolation import expected_cuts, fit_isolation, grow_tree, unusualness
 from fitloom.operators.statistics import column_drift, fill_gaps, fold_rates
 from fitloom.plans import insight_jobs as I
 from fitloom.plans import jobs as J
@@ -21,6 +23,7 @@ from fitloom.sources.schemas import read_table
 @pytest.mark.parametrize(("job", "sql"), [
     (I.wearable_previous_reading, S.PREVIOUS_READING_SQL), (I.mass_file_drift, S.MASS_FILE_DRIFT_SQL),
     (I.wearer_activity_rates, S.ACTIVITY_RATES_SQL), (I.wearable_gap_filling, S.FILLED_READINGS_SQL),
+    (I.wearable_hashed_features, S.HASHED_READINGS_SQL),
 ], ids=lambda x: getattr(x, "__name__", ""))
 def test_job_matches_sql(spark, request, job, sql, folder):
     folder = request.getfixturevalue(folder)
@@ -90,3 +93,53 @@ def test_explained_probability_is_the_forests_own(spark):
                                            vector_to_array(J.PROBABILITY).alias("p"))
     found = I.explain_forest(forest, scored, "v", "chosen", ["k"]).join(scored, "k")
     assert found.where(F.abs(F.col("probability") - F.col("p")[F.col("chosen")]) > 1e-9).count() == 0
+
+
+def test_hashed_products_are_right_in_the_mean(spark):
+    """Made-up texts: rows share one text of three, so their product is 1 on average."""
+    rows = [(i, "same", f"b{i}", f"c{i}") for i in range(400)]
+    found = hashed_features(spark.createDataFrame(rows, "id int, a string, b string, c string"), ["a", "b", "c"], 64).collect()
+    table = np.zeros((400, 64))
+    for r in found:
+        table[r.id, r.slots] = r.weights
+    products = table @ table.T
+    assert products[~np.eye(400, dtype=bool)].mean() == pytest.approx(1, abs=0.25)
+    assert np.abs(table).sum(axis=1).max() == 3
+
+
+def test_a_tree_sets_every_row_apart():
+    rng = np.random.default_rng(5)
+    sample = rng.normal(size=(32, 3))
+    column, cut, length = grow_tree(sample, 12, rng)
+    for row in sample:
+        node = level = 0
+        inside = np.ones(len(sample), dtype=bool)
+        while column[node] >= 0:
+            right = row[column[node]] >= cut[node]
+            inside &= (sample[:, column[node]] >= cut[node]) == right
+            node, level = 2 * node + 1 + int(right), level + 1
+        assert length[node] == pytest.approx(level + expected_cuts(int(inside.sum())))
+
+
+def test_planted_events_are_the_most_unusual(spark):
+    """Made-up events: a dense cloud, 10 events far from it, copies, and values that can't be rated."""
+    rng = np.random.default_rng(7)
+    cloud = [(i, *map(float, rng.normal(size=4))) for i in range(3_000)]
+    far = [(10_000 + i, *map(float, rng.choice([-1, 1], 4) * rng.uniform(6, 9, 4))) for i in range(10)]
+    odd = [(20_000, None, 0.0, 0.0, 0.0), (20_001, float("nan"), 0.0, 0.0, 0.0), (20_002, float("inf"), 0.0, 0.0, 0.0)]
+    events = spark.createDataFrame([*cloud, *cloud[:500], *far, *odd], "id long, a double, b double, c double, d double")
+    rate = lambda rows: rows.select("id", unusualness(fit_isolation(rows, "id", ["a", "b", "c", "d"])).alias("u")).collect()
+    found = rate(events.repartition(5))
+    assert len(found) == events.count()
+    assert {r.id for r in found if r.u is None} == {20_000, 20_001, 20_002}
+    rated = sorted((r for r in found if r.u is not None), key=lambda r: -r.u)
+    assert {r.id for r in rated[:10]} == {r[0] for r in far}
+    assert 0.3 < np.median([r.u for r in rated]) < 0.55
+    assert sorted(rate(events.repartition(2)), key=str) == sorted(found, key=str)
+    assert rate(events.limit(0)) == [] and len(rate(events.where("id = 1"))) == 2
+
+
+def test_every_collision_event_is_rated(spark, odd):
+    found = I.collider_unusual_events(spark, odd)
+    assert found.count() == read_table(spark, odd, "collider_events").count()
+    assert found.where("unusualness between 0 and 1").count() > 0
