@@ -32,13 +32,36 @@ def test_a_fit_takes_the_steps_of_sparks_perceptron(spark, monkeypatch):
     rows.unpersist()
 
 
+def packed_rows(vectors: list, labels: list[float], block: int = 128):
+    return pack(pa.RecordBatch.from_pydict({
+        "label": labels,
+        "indices": pa.array([v.indices.tolist() if hasattr(v, "indices") else None for v in vectors], pa.list_(pa.int32())),
+        "values": [v.values.tolist() for v in vectors]}), block)
+
+
 def test_packed_rows_do_not_grow_with_the_levels():
     def size(levels: int) -> int:
         found = [v for _, v in made_up_rows(600, levels)]
-        table = pa.RecordBatch.from_pydict({
-            "label": [0.0] * len(found),
-            "indices": pa.array([v.indices.tolist() if hasattr(v, "indices") else None for v in found], pa.list_(pa.int32())),
-            "values": [v.values.tolist() for v in found]})
-        return len(pickle.dumps(pack(table, 128)))
+        return len(pickle.dumps(packed_rows(found, [0.0] * len(found))))
 
     assert size(5_000) < 1.5 * size(50)
+    assert size(5_000) < 64 * 600  # an indicator takes no more room than its place
+
+
+def test_rare_features_add_the_same_gradient_as_common_ones(monkeypatch):
+    rng = np.random.default_rng(8)
+    layers, vectors = [402, 7, 6, 3], []
+    for i in range(500):
+        rare = np.unique(rng.integers(2, 402, i % 4))
+        vectors.append(Vectors.sparse(402, [0, 1, *rare.tolist()], [*rng.normal(size=2), *(rng.normal(size=len(rare)) if i % 2 else np.ones(len(rare)))]))
+    labels = rng.integers(0, 3, 500).astype(float).tolist()
+    weights = rng.normal(size=402 * 7 + 7 + 7 * 6 + 6 + 6 * 3 + 3)
+    losses, gradients = [], []
+    for common in (0.05, 0.0):
+        monkeypatch.setattr(perceptron, "COMMON", common)
+        chunk = packed_rows(vectors, labels, 32)
+        assert bool(chunk.entries) == (common > 0)
+        gradients.append(np.zeros(len(weights)))
+        losses.append(perceptron.add_gradient(chunk, weights, layers, gradients[-1], perceptron.Scratch()))
+    np.testing.assert_allclose(losses[0], losses[1], rtol=1e-12)
+    np.testing.assert_allclose(*gradients, rtol=1e-9, atol=1e-12)
