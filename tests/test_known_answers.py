@@ -26,6 +26,13 @@ def test_repair_reads_decimal_commas_and_rejects_garbage(spark):
     assert got[10] == 1.62
 
 
+def test_repair_trims_white_space_of_every_kind_and_no_letters(spark):
+    texts = ["\t1,5\r\n", "\v2\f", "u3", "0", "1 5", " NaN\n", "\t", "\u00a04"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").coalesce(1)
+    got = [r[0] for r in df.select(repair_number("t")).collect()]
+    assert got[:5] == [1.5, 2.0, None, 0.0, None] and math.isnan(got[5]) and got[6:] == [None, None]
+
+
 def test_drop_missing_drops_null_and_nan_in_subset_only(spark):
     df = spark.createDataFrame([(1.0, None), (float("nan"), 1.0), (None, 2.0)], "a double, b double")
     assert [r.a for r in C.drop_missing(df, ["a"]).collect()] == [1.0]
