@@ -8,7 +8,7 @@ from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.linalg import Vectors
 
 from fitloom.operators import perceptron
-from fitloom.operators.perceptron import Perceptron, pack
+from fitloom.operators.perceptron import Perceptron, PerceptronModel, pack
 
 
 def made_up_rows(n: int, levels: int) -> list[tuple]:
@@ -32,6 +32,22 @@ def test_a_fit_takes_the_steps_of_sparks_perceptron(spark, monkeypatch):
     rows.unpersist()
 
 
+def test_wide_rows_are_scored_as_by_sparks_model(spark, monkeypatch):
+    rows = spark.createDataFrame(made_up_rows(500, 40), ["label", "features"]).repartition(3).persist()
+    model = Perceptron(layers=[42, 6, 5, 3], maxIter=8, seed=3).fit(rows)
+    assert isinstance(model, PerceptronModel)
+    found = []
+    for wide in (1_000, 0):
+        monkeypatch.setattr(perceptron, "WIDE", wide)
+        scored = model.transform(rows)
+        assert ("ArrowEvalPython" in scored._jdf.queryExecution().executedPlan().toString()) == (wide == 0)
+        found.append(scored.collect())
+    assert [r.prediction for r in found[0]] == [r.prediction for r in found[1]]
+    for column in ("rawPrediction", "probability"):
+        np.testing.assert_allclose(*[[r[column].toArray() for r in rows_found] for rows_found in found], rtol=1e-9, atol=1e-12)
+    rows.unpersist()
+
+
 def packed_rows(vectors: list, labels: list[float], block: int = 128):
     return pack(pa.RecordBatch.from_pydict({
         "label": labels,
