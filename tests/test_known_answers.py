@@ -132,3 +132,11 @@ def test_score_auc_matches_brute_force_pair_count(spark):
 
 def test_score_auc_is_none_for_one_class(spark):
     assert M.auc_scores(_scores(spark, [(1, 0.2), (1, 0.3)]), "y", "p") is None
+
+
+def test_a_filter_of_missing_numbers_reads_each_text_once(spark):
+    df = spark.createDataFrame([("1,5",), ("NaN",), (None,), ("x",), ("Infinity",)], "t string").select(repair_number("t").alias("t"))
+    kept = C.drop_missing(df, ["t"])
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 2  # once in the filter, once for the result
+    assert sorted(r.t for r in kept.collect()) == [1.5, float("inf")]
